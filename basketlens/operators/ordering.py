@@ -7,6 +7,7 @@ all rows, sends that whole order to one task.  ``with_running`` avoids both:
    group, however large, into contiguous slices of bounded size;
 2. number the rows and accumulate within each (slice, group) with an
    ordinary window, which shuffles on (slice, group) and so stays balanced;
+   The slice of each row is checkpointed once, so all branches agree;
 3. total each (slice, group); a group that spans slices is the first or the
    last group of each slice it touches, so only those boundary totals, at
    most two per slice, need offsets.  That table is broadcast, with a size
@@ -22,6 +23,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.session import checkpoint_root
+
 
 def _slices(df: DataFrame, slices: int | None) -> int:
     if slices:
@@ -29,6 +32,18 @@ def _slices(df: DataFrame, slices: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _sliced(df: DataFrame, n: int, sort_keys: Sequence[Column]) -> DataFrame:
+    """Range-partition ``df`` into ``n`` ordered slices and record each row's slice.
+
+    The slice numbers come from the range partitioner's sampled bounds, so
+    they are written once with a reliable checkpoint: every later branch,
+    and any task retried after an executor loss, sees the same slices.
+    """
+    ranged = df.repartitionByRange(n, *sort_keys).withColumn("_slice", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    return ranged.checkpoint(eager=True)
+
+
 def with_running(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -53,7 +68,7 @@ def with_running(
         base = base.withColumn(tmp[name], expr)
 
     sort_keys = [F.col(c).asc() for c in by] + list(order_by)
-    ranged = base.repartitionByRange(n, *sort_keys).withColumn("_slice", F.spark_partition_id())
+    ranged = _sliced(base, n, sort_keys)
 
     w = Window.partitionBy("_slice", *by).orderBy(*order_by)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -103,3 +118,32 @@ def value_counts_running(
     ranked = with_running(counts, [F.col(value).asc()], by=by,
                           sums={"cum": F.col("n")}, position="_rank", slices=slices)
     return ranked.select(*by, value, "n", (F.col("cum") - F.col("n")).alias("below"))
+
+
+def with_previous(
+    df: DataFrame, order_col: str, by: Sequence[str], name: str = "previous", slices: int | None = None
+) -> DataFrame:
+    """Add ``name`` = the value of ``order_col`` on the preceding row of the
+    same ``by`` group (NULL on the group's first row).
+
+    ``order_col`` must be unique within a group.  Like ``with_running`` this
+    range-partitions the rows so a large group is split into slices; a
+    slice's first row of a group takes the group's last value in the
+    nearest earlier slice, found among the boundary groups (at most two per
+    slice) and broadcast.
+    """
+    by = list(by)
+    n = _slices(df, slices)
+    ranged = _sliced(df, n, [F.col(c).asc() for c in by] + [F.col(order_col).asc()])
+    w = Window.partitionBy("_slice", *by).orderBy(order_col)
+    local = ranged.withColumn("_lag", F.lag(order_col).over(w))
+    ends = ranged.groupBy("_slice", *by).agg(F.max(order_col).alias("_last"))
+    key = F.struct(*[F.col(c) for c in by])
+    edges = ends.groupBy("_slice").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
+    boundary = (
+        ends.join(F.broadcast(edges), "_slice")
+        .where((key == F.col("_lo")) | (key == F.col("_hi")))
+        .select("_slice", *by, F.lag("_last").over(Window.partitionBy(*by).orderBy("_slice")).alias("_carry"))
+    )
+    out = local.join(F.broadcast(boundary), ["_slice", *by], "left")
+    return out.select(*df.columns, F.coalesce(F.col("_lag"), F.col("_carry")).alias(name))

@@ -56,6 +56,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="basketlens-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
