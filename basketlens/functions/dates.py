@@ -55,3 +55,8 @@ def month_index_of_text(ym: Column | str) -> Column:
 def month_start(ts: Column | str) -> Column:
     """Midnight on the first day of the month of ``ts``, as TIMESTAMP_NTZ."""
     return F.to_timestamp_ntz(F.trunc(F.to_date(ts), "month").cast("string"))
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive ``datetime``, with no zone conversion."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -61,7 +61,7 @@ def churn_cutoff(tx: DataFrame, window_days: int = 90) -> dt.datetime:
 
 
 def _ts(value: dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return dates.ntz_literal(value)
 
 
 def invoice_table(history: DataFrame) -> DataFrame:

@@ -4,10 +4,22 @@ backtest of the churn label over monthly cutoffs."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketlens.functions import dates
 from basketlens.operators import churn_features as cf
+from basketlens.operators import churn_models, evaluation
 from basketlens.plans.transactions import CLEAN_LINES_SQL, clean_lines
+from basketlens.session import checkpoint_root
+from basketlens.sources import tables
+from basketlens.sources.sinks import export_csv, input_fingerprint, table_exists
+
+log = logging.getLogger(__name__)
 
 
 def churn_features(spark: SparkSession, folder: str, window_days: int = 90, lookback_days: int = 180) -> DataFrame:
@@ -15,6 +27,166 @@ def churn_features(spark: SparkSession, folder: str, window_days: int = 90, look
     return cf.churn_features(clean_lines(spark, folder), window_days, lookback_days)
 
 
+def churn_train_test_split(spark: SparkSession, folder: str, test_size: float = 0.25, seed: int = 42) -> DataFrame:
+    """The churn population split 75/25 into training and test customers, per class."""
+    return evaluation.stratified_split(churn_features(spark, folder), test_size, seed)
+
+
+def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The 13 churn features per customer as one ordered vector, with the label."""
+    return evaluation.feature_matrix(churn_features(spark, folder))
+
+
+def relabel_single_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Forced churn labels for the longest-inactive customers when nobody churned."""
+    return evaluation.relabel_single_class(churn_features(spark, folder))
+
+
+def model_folder(spark: SparkSession, folder: str, **params) -> str:
+    """Stable folder for the churn models trained on ``folder`` with ``params``."""
+    key = input_fingerprint(spark, [tables.table_path(folder, "invoice_lines")])
+    tag = "-".join(f"{k}{v}" for k, v in sorted(params.items()))
+    return f"{checkpoint_root(spark)}/basketlens/churn_models/{key}-{tag}"
+
+
+def train_and_score(
+    spark: SparkSession, folder: str, out: str | None = None, trees: int = 200, depth: int = 10, seed: int = 42
+) -> str:
+    """Build features, train both classifiers, score every active customer
+    and write the scored table, the models, test AUCs and importances.
+
+    Everything lands in one folder keyed by the input and parameters; a
+    rerun finds the finished tables there and does not train again.
+    Returns the folder.
+    """
+    base = out or model_folder(spark, folder, trees=trees, depth=depth, seed=seed)
+    if table_exists(spark, f"{base}/scored"):
+        return base
+    if not table_exists(spark, f"{base}/features"):
+        churn_features(spark, folder).write.mode("overwrite").parquet(f"{base}/features")
+    features = spark.read.parquet(f"{base}/features")
+    models, rows = churn_models.fit_churn_models(features, seed=seed, trees=trees, depth=depth)
+    scored = churn_models.score_churn(rows, models)
+    scored.write.mode("overwrite").parquet(f"{base}/scored_staging")
+    staged = spark.read.parquet(f"{base}/scored_staging")
+    aucs = {}
+    for name in ("churn_prob_lr", "churn_prob_rf"):
+        aucs[name] = evaluation.roc_auc(staged, name).first()["auc"]
+    importances = [float(v) for v in models.forest.featureImportances.toArray()]
+    log.info("churn models: test AUC %s; forest importances %s", aucs,
+             dict(zip(cf.FEATURES, importances)))
+    evaluation.importance_table(spark, importances).write.mode("overwrite").parquet(f"{base}/importances")
+    spark.createDataFrame([(k, v) for k, v in aucs.items()], "model string, test_auc double") \
+        .write.mode("overwrite").parquet(f"{base}/metrics")
+    models.forest.write().overwrite().save(f"{base}/forest")
+    models.logistic.write().overwrite().save(f"{base}/logistic")
+    with open_text(spark, f"{base}/standardization.json") as fh:
+        fh.write(json.dumps({"means": models.means, "deviations": models.deviations}))
+    staged.write.mode("overwrite").parquet(f"{base}/scored")
+    export_csv(spark.read.parquet(f"{base}/scored"), f"{base}/csv")
+    return base
+
+
+class open_text:
+    """Write a small text file through the Hadoop file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path, self._parts = spark, path, []
+
+    def __enter__(self):
+        return self
+
+    def write(self, text: str) -> None:
+        self._parts.append(text)
+
+    def __exit__(self, *exc) -> None:
+        if exc[0] is not None:
+            return
+        jvm = self._spark.sparkContext._jvm
+        hp = jvm.org.apache.hadoop.fs.Path(self._path)
+        fs = hp.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration())
+        stream = fs.create(hp, True)
+        stream.write(bytearray("".join(self._parts).encode()))
+        stream.close()
+
+
+def churn_scoring_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Scored churn table of every active customer: features, label, split,
+    both models' probabilities and the risk band; exported as CSV."""
+    return spark.read.parquet(f"{train_and_score(spark, folder, out)}/scored")
+
+
+def feature_importance(spark: SparkSession, folder: str, top: int | None = None) -> DataFrame:
+    """Impurity importances of the 13 features in the trained forest, largest first."""
+    imp = spark.read.parquet(f"{train_and_score(spark, folder)}/importances")
+    return imp if top is None else imp.where(F.col("rank") <= top)
+
+
+def backtest_cutoffs(tx: DataFrame, window_days: int = 90, lookback_days: int = 180) -> list[dt.datetime]:
+    """Midnight on each first of the month from the first one at least
+    ``lookback_days`` after the earliest line, while cutoff + window <= latest line."""
+    row = tx.agg(F.min("invoice_ts").alias("lo"), F.max("invoice_ts").alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return []
+    start = row["lo"] + dt.timedelta(days=lookback_days)
+    month = dt.datetime(start.year, start.month, 1)
+    if month < start:
+        month = dt.datetime(month.year + (month.month == 12), month.month % 12 + 1, 1)
+    out = []
+    while month + dt.timedelta(days=window_days) <= row["hi"]:
+        out.append(month)
+        month = dt.datetime(month.year + (month.month == 12), month.month % 12 + 1, 1)
+    return out
+
+
+def churn_backtest(
+    spark: SparkSession, folder: str, cutoffs: list[dt.datetime] | None = None,
+    window_days: int = 90, lookback_days: int = 180,
+) -> DataFrame:
+    """Churn population and churn rate at a series of cutoffs.
+
+    Each line is matched to the cutoffs whose history or outcome window it
+    falls in (a handful, from a literal list), then one aggregation per
+    (customer, cutoff) and one per cutoff give the counts.
+    """
+    tx = clean_lines(spark, folder)
+    cutoffs = backtest_cutoffs(tx, window_days, lookback_days) if cutoffs is None else list(cutoffs)
+    grid = spark.createDataFrame([(c,) for c in cutoffs], "cutoff timestamp_ntz")
+    if not cutoffs:
+        return grid.select("cutoff", F.lit(0).cast("long").alias("customers"),
+                           F.lit(0).cast("long").alias("churned_customers"),
+                           F.lit(None).cast("double").alias("churn_pct"))
+    windows = F.array(*[
+        F.struct(
+            dates.ntz_literal(c).alias("c"),
+            dates.ntz_literal(c - dt.timedelta(days=lookback_days)).alias("lo"),
+            dates.ntz_literal(c + dt.timedelta(days=window_days)).alias("hi"),
+        )
+        for c in cutoffs
+    ])
+    ts = F.col("invoice_ts")
+    hits = F.filter(windows, lambda w: (ts >= w["lo"]) & (ts <= w["hi"]))
+    matched = tx.select("customer_id", "invoice_ts", F.explode(hits).alias("w")).select(
+        "customer_id",
+        F.col("w.c").alias("cutoff"),
+        (F.col("invoice_ts") <= F.col("w.c")).alias("_hist"),
+        (F.col("invoice_ts") > F.col("w.c")).alias("_after"),
+    )
+    per = matched.groupBy("customer_id", "cutoff").agg(
+        F.max("_hist").alias("_hist"), F.max("_after").alias("_after")
+    ).where(F.col("_hist"))
+    counts = per.groupBy("cutoff").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(~F.col("_after")).alias("churned_customers")
+    )
+    return grid.join(counts, "cutoff", "left").select(
+        "cutoff",
+        F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"),
+        F.coalesce(F.col("churned_customers"), F.lit(0)).cast("long").alias("churned_customers"),
+        F.when(F.col("customers") > 0, F.lit(100.0) * F.col("churned_customers") / F.col("customers"))
+        .alias("churn_pct"),
+    )
+
+
 # Churn features in DuckDB over clean lines, as the named CTE ``features``;
 # {lookback} is the activity lookback in days.
 def churn_features_cte(lookback: int = 180, window: int = 90) -> str:

@@ -67,7 +67,7 @@ def rfm_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # RFM in DuckDB over ``source``, ranked within groups of ``by`` when given.
-def _rfm_sql(source: str, by: str = "") -> str:
+def rfm_sql(source: str, by: str = "") -> str:
     sel = f"{by}, " if by else ""
     whole = f"PARTITION BY {by}" if by else ""
 
@@ -106,7 +106,7 @@ rfm AS (
 
 
 # The RFM table over clean lines, as the named CTE ``rfm``.
-RFM_CTE_SQL = f"{CLEAN_LINES_SQL},{_rfm_sql('clean')}"
+RFM_CTE_SQL = f"{CLEAN_LINES_SQL},{rfm_sql('clean')}"
 
 RFM_SEGMENT_EXPORT_SQL = f"WITH {RFM_CTE_SQL} SELECT * FROM rfm"
 
@@ -141,6 +141,6 @@ FROM rfm r LEFT JOIN lists l ON l.segment = r.segment"""
 RFM_BY_COUNTRY_SQL = """WITH valid AS (
   SELECT *, quantity * price AS revenue FROM invoice_lines
   WHERE customer_id IS NOT NULL AND NOT starts_with(invoice, 'C')
-    AND quantity > 0 AND quantity <= 1000 AND price > 0 AND price <= 500),""" + _rfm_sql(
+    AND quantity > 0 AND quantity <= 1000 AND price > 0 AND price <= 500),""" + rfm_sql(
     "valid", "country"
 ) + " SELECT * FROM rfm"

@@ -57,3 +57,24 @@ def export_csv(df: DataFrame, path: str) -> str:
         .csv(path)
     )
     return path
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the paths with their sizes and modification times.
+
+    Jobs that store expensive results (trained models, staged tables) key
+    them by it, so a rerun over unchanged inputs finds them and changed
+    inputs get fresh ones.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        status = fs.getFileStatus(hp)
+        summary = fs.getContentSummary(hp)
+        parts.append(f"{status.getPath().toString()}|{summary.getLength()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
