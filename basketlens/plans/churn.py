@@ -233,3 +233,33 @@ features AS (
 
 
 CHURN_FEATURES_SQL = f"WITH {churn_features_cte()} SELECT * FROM features"
+
+FEATURE_MATRIX_SQL = f"""WITH {churn_features_cte()}
+SELECT customer_id, [""" + ", ".join(
+    f"CASE WHEN isfinite({c}::DOUBLE) THEN {c}::DOUBLE ELSE 0.0 END" for c in cf.FEATURES
+) + """] AS features, churned AS label FROM features"""
+
+RELABEL_SINGLE_CLASS_SQL = f"""WITH {churn_features_cte()},
+r AS (SELECT customer_id, recency, churned,
+             row_number() OVER (ORDER BY recency DESC, customer_id) AS pos,
+             max(churned) OVER () AS top, count(*) OVER () AS n FROM features)
+SELECT customer_id, recency,
+       CAST(CASE WHEN top = 0 AND pos <= greatest(10, floor(0.3 * n)) THEN 1 ELSE churned END AS INTEGER) AS churned,
+       top = 0 AND pos <= greatest(10, floor(0.3 * n)) AS label_forced
+FROM r"""
+
+CHURN_BACKTEST_SQL = f"""WITH {CLEAN_LINES_SQL},
+b AS (SELECT min(invoice_ts) AS lo, max(invoice_ts) AS hi FROM clean),
+c AS (SELECT CAST(m AS TIMESTAMP) AS cutoff
+      FROM b, range(date_trunc('month', lo + INTERVAL 180 DAY)::TIMESTAMP,
+                    date_trunc('month', hi)::TIMESTAMP + INTERVAL 1 MONTH, INTERVAL 1 MONTH) t(m)
+      WHERE m >= lo + INTERVAL 180 DAY AND m + INTERVAL 90 DAY <= hi),
+pc AS (SELECT c.cutoff, l.customer_id,
+              bool_or(l.invoice_ts <= c.cutoff) AS hist, bool_or(l.invoice_ts > c.cutoff) AS after
+       FROM c JOIN clean l ON l.invoice_ts >= c.cutoff - INTERVAL 180 DAY AND l.invoice_ts <= c.cutoff + INTERVAL 90 DAY
+       GROUP BY 1, 2),
+agg AS (SELECT cutoff, count(*) FILTER (WHERE hist) AS customers,
+               count(*) FILTER (WHERE hist AND NOT after) AS churned_customers FROM pc GROUP BY cutoff)
+SELECT c.cutoff, coalesce(customers, 0) AS customers, coalesce(churned_customers, 0) AS churned_customers,
+       CASE WHEN customers > 0 THEN 100.0 * churned_customers / customers END AS churn_pct
+FROM c LEFT JOIN agg USING (cutoff)"""

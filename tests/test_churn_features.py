@@ -85,3 +85,36 @@ def test_outcome_rows_do_not_change_features(boundary_tx):
     trimmed = boundary_tx.where(~((F.col("customer_id") == 5)))
     again = cf.churn_features(trimmed, cutoff=cutoff).drop("churned").collect()
     assert sorted(map(tuple, base)) == sorted(map(tuple, again))
+
+
+@pytest.mark.parametrize("name", ["feature_matrix", "relabel_single_class", "churn_backtest"])
+def test_churn_reports(spark, folder, name):
+    assert_same(getattr(churn, name)(spark, folder), duck(folder), getattr(churn, f"{name.upper()}_SQL"))
+
+
+def test_relabel_forces_when_nobody_churned(spark, boundary_tx):
+    from pyspark.sql import functions as F
+
+    from basketlens.operators.evaluation import relabel_single_class
+
+    feats = cf.churn_features(boundary_tx).withColumn("churned", F.lit(0))
+    rows = relabel_single_class(feats).collect()
+    assert all(r["label_forced"] and r["churned"] == 1 for r in rows)
+
+
+def test_split_is_stratified_and_order_free(spark, folder):
+    from pyspark.sql import functions as F
+
+    from basketlens.operators.evaluation import stratified_split
+
+    feats = churn.churn_features(spark, folder).cache()
+    split = stratified_split(feats).collect()
+    n = len(split)
+    tests = [r for r in split if r["is_test"]]
+    assert len(tests) == -(-n // 4)
+    for cls in (0, 1):
+        size = sum(1 for r in split if r["churned"] == cls)
+        t = sum(1 for r in tests if r["churned"] == cls)
+        assert abs(t - 0.25 * size) < 1
+    again = stratified_split(feats.repartition(3, F.rand(7))).collect()
+    assert {r["customer_id"] for r in again if r["is_test"]} == {r["customer_id"] for r in tests}
