@@ -3,11 +3,40 @@ summary, approximate tiers and cohort value."""
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketlens.functions.numbers import round_half_even
 from basketlens.operators import clv
+from basketlens.operators import purchase_models as pm
 from basketlens.plans.transactions import CLEAN_LINES_SQL, clean_lines
+from basketlens.session import work_folder
 from basketlens.sources import tables
+from basketlens.sources.sinks import export_csv, write_table
+
+log = logging.getLogger(__name__)
+
+# Default model parameters for the expectation queries (a fit on the
+# reference scale-0.01 retail data): BG/NBD r, alpha, a, b and Gamma-Gamma p, q, v.
+BGNBD_DEFAULTS = {"r": 3.1418, "alpha": 828.3, "a": 0.12758, "b": 1.2933}
+GAMMA_GAMMA_DEFAULTS = {"p": 2.5731, "q": 0.12743, "v": 2.5209}
+
+CLV_EXPORT_COLUMNS = [
+    "customer_id",
+    "frequency",
+    "recency",
+    "age",
+    "monetary_value",
+    "predicted_purchases",
+    "predicted_avg_value",
+    "predicted_clv",
+    "historical_clv",
+    "clv_tier",
+    "clv_method",
+]
 
 
 def run_rate_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +88,135 @@ def approx_clv_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return clv.approx_tiers(base).select("customer_id", "predicted_clv", "clv_tier")
 
 
+def repeat_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase summary of repeat customers (frequency > 0, repeat spend > 0)."""
+    return clv.repeat_customers(purchase_summary(spark, folder))
+
+
+def fit_bgnbd(spark: SparkSession, folder: str, penalizer: float = pm.PENALIZER) -> DataFrame:
+    """Fit the BG/NBD repeat-purchase model to repeat customers; one row."""
+    res = pm.fit_bgnbd(repeat_summary(spark, folder), penalizer)
+    p = res.params
+    return spark.createDataFrame(
+        [(p["r"], p["alpha"], p["a"], p["b"], res.customers, res.objective, res.converged)],
+        "r double, alpha double, a double, b double, customers bigint, objective double, converged boolean",
+    )
+
+
+def fit_gamma_gamma(spark: SparkSession, folder: str, penalizer: float = pm.PENALIZER) -> DataFrame:
+    """Fit the Gamma-Gamma spend model to repeat customers; one row."""
+    res = pm.fit_gamma_gamma(repeat_summary(spark, folder), penalizer)
+    p = res.params
+    return spark.createDataFrame(
+        [(p["p"], p["q"], p["v"], res.customers, res.objective, res.converged)],
+        "p double, q double, v double, customers bigint, objective double, converged boolean",
+    )
+
+
+def expected_purchases(spark: SparkSession, folder: str, params: dict | None = None,
+                       horizon: float = clv.HORIZON_DAYS) -> DataFrame:
+    """Expected purchase days of each repeat customer in the next 180 days."""
+    p = params or BGNBD_DEFAULTS
+    return repeat_summary(spark, folder).select(
+        "customer_id", "frequency", "recency", "age",
+        pm.expected_purchases(p["r"], p["alpha"], p["a"], p["b"], horizon).alias("expected_purchases"),
+    )
+
+
+def expected_order_value(spark: SparkSession, folder: str, params: dict | None = None) -> DataFrame:
+    """Expected spend per purchase day of each repeat customer."""
+    p = params or GAMMA_GAMMA_DEFAULTS
+    return repeat_summary(spark, folder).select(
+        "customer_id", "frequency", "monetary_value",
+        pm.expected_order_value(p["p"], p["q"], p["v"]).alias("expected_value"),
+    )
+
+
+def model_clv_table(tx: DataFrame, horizon: float = clv.HORIZON_DAYS,
+                    penalizer: float = pm.PENALIZER) -> tuple[DataFrame | None, str]:
+    """Model-based value of repeat customers, or (None, reason) when the
+    models cannot be used."""
+    summary = clv.purchase_summary(tx)
+    repeat = clv.repeat_customers(summary)
+    if repeat.limit(1).count() == 0:
+        return None, "no repeat customers"
+    try:
+        bg = pm.fit_bgnbd(repeat, penalizer)
+        gg = pm.fit_gamma_gamma(repeat, penalizer)
+    except (ValueError, ArithmeticError) as err:
+        return None, f"fit failed: {err}"
+    values = list(bg.params.values()) + list(gg.params.values()) + [bg.objective, gg.objective]
+    if not all(math.isfinite(v) for v in values):
+        return None, "fit failed: non-finite parameters"
+    b, g = bg.params, gg.params
+    model = repeat.select(
+        "customer_id", "frequency", "recency", "age", "monetary_value", "total_revenue",
+        pm.expected_purchases(b["r"], b["alpha"], b["a"], b["b"], horizon).alias("predicted_purchases"),
+        pm.expected_order_value(g["p"], g["q"], g["v"]).alias("predicted_avg_value"),
+    )
+    if model.where(F.col("predicted_avg_value").isNull()).limit(1).count() > 0:
+        return None, "fit failed: expected spend undefined (p x + q <= 1)"
+    model = model.withColumn(
+        "predicted_clv", round_half_even(F.col("predicted_purchases") * F.col("predicted_avg_value"))
+    ).withColumn("historical_clv", F.col("total_revenue").cast("double"))
+    return clv.quantile_tiers(model), "model"
+
+
+def clv_table(tx: DataFrame) -> tuple[DataFrame, str]:
+    """CLV per customer with the model method, falling back to the run rate."""
+    model, reason = model_clv_table(tx)
+    if model is not None:
+        log.info("clv: BG/NBD and Gamma-Gamma models fitted; method model")
+        return model.withColumn("clv_method", F.lit("model")).select(*CLV_EXPORT_COLUMNS), "model"
+    log.warning("clv: falling back to the run rate (%s)", reason)
+    rr = clv.run_rate_clv(tx)
+    null = F.lit(None)
+    out = rr.select(
+        "customer_id",
+        null.cast("long").alias("frequency"),
+        null.cast("double").alias("recency"),
+        null.cast("double").alias("age"),
+        null.cast("double").alias("monetary_value"),
+        null.cast("double").alias("predicted_purchases"),
+        null.cast("double").alias("predicted_avg_value"),
+        "predicted_clv",
+        "historical_clv",
+        "clv_tier",
+        F.lit("run_rate").alias("clv_method"),
+    )
+    return out, "run_rate"
+
+
+def clv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Estimate each customer's 180-day value with the purchase and spend
+    models (run rate as fallback), assign tiers, write the table and a CSV."""
+    base = out or work_folder(spark, "clv_export")
+    table, _ = clv_table(clean_lines(spark, folder))
+    written = write_table(table, f"{base}/table")
+    export_csv(written, f"{base}/csv")
+    return written
+
+
+def clv_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, and mean value under each method, per pair of model-based
+    and run-rate tiers of repeat customers."""
+    tx = clean_lines(spark, folder)
+    model, reason = model_clv_table(tx)
+    if model is None:
+        raise ValueError(f"the model method cannot run: {reason}")
+    rr = clv.run_rate_clv(tx)
+    joined = model.select("customer_id", F.col("clv_tier").alias("model_tier"),
+                          F.col("predicted_clv").alias("_m")).join(
+        rr.select("customer_id", F.col("clv_tier").alias("run_rate_tier"), F.col("predicted_clv").alias("_r")),
+        "customer_id",
+    )
+    return joined.groupBy("model_tier", "run_rate_tier").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("_m").alias("mean_model_clv"),
+        F.avg("_r").alias("mean_run_rate_clv"),
+    )
+
+
 # Run-rate value in DuckDB, as the named CTE ``rr``.
 RUN_RATE_CTE_SQL = f"""{CLEAN_LINES_SQL},
 rr_per AS (
@@ -148,3 +306,10 @@ SELECT cohort, count(*) AS customers, avg(predicted_clv) AS mean_clv, sum(predic
        sum(total_revenue) AS historical_revenue, count(*) FILTER (WHERE clv_tier = 'Platinum') AS platinum_customers
 FROM rr JOIN co USING (customer_id) GROUP BY cohort"""
 
+
+EXPECTED_ORDER_VALUE_SQL = f"""WITH ps AS ({PURCHASE_SUMMARY_SQL})
+SELECT customer_id, frequency, monetary_value,
+       CASE WHEN 2.5731 * frequency + 0.12743 - 1 > 0
+            THEN 2.5731 * (2.5209 + frequency * monetary_value) / (2.5731 * frequency + 0.12743 - 1) END
+         AS expected_value
+FROM ps WHERE frequency > 0 AND monetary_value > 0"""
