@@ -190,4 +190,65 @@ def customer_playbook_actions(rfm: DataFrame, playbook: DataFrame) -> DataFrame:
     )
 
 
+def monthly_snapshots(tx: DataFrame) -> DataFrame:
+    """RFM metrics of every month-end snapshot of the history.
+
+    The snapshot of month M covers the lines before the first day of the
+    month after M; its reference date is that subset's latest timestamp plus
+    one day.  Rows are (year_month, customer_id, recency, frequency,
+    monetary) for every customer who bought in or before M.
+
+    Customers are expanded over the snapshot months after their first
+    purchase (a literal list bounded by the calendar), monthly aggregates
+    are accumulated with a window per customer over at most that many rows,
+    and distinct invoices are counted once, in the month they first appear.
+    """
+    months = [r[0] for r in tx.select("year_month").distinct().orderBy("year_month").collect()]
+    monthly = tx.groupBy("customer_id", "year_month").agg(
+        F.max("invoice_ts").alias("_last"), F.sum("revenue").alias("_rev")
+    )
+    first_seen = tx.groupBy("customer_id", "invoice").agg(F.min("year_month").alias("year_month"))
+    new_invoices = first_seen.groupBy("customer_id", "year_month").agg(F.count(F.lit(1)).alias("_new"))
+    firsts = monthly.groupBy("customer_id").agg(F.min("year_month").alias("_first"))
+    month_array = F.array(*[F.lit(m) for m in months])
+    grid = firsts.select(
+        "customer_id", F.explode(F.filter(month_array, lambda m: m >= F.col("_first"))).alias("year_month")
+    )
+    filled = grid.join(monthly, ["customer_id", "year_month"], "left").join(
+        new_invoices, ["customer_id", "year_month"], "left"
+    )
+    upto = Window.partitionBy("customer_id").orderBy("year_month").rowsBetween(Window.unboundedPreceding, 0)
+    cum = filled.select(
+        "year_month",
+        "customer_id",
+        F.max("_last").over(upto).alias("_last"),
+        F.sum(F.coalesce(F.col("_new"), F.lit(0))).over(upto).alias("frequency"),
+        F.sum("_rev").over(upto).alias("_revenue"),
+    )
+    as_of = cum.groupBy("year_month").agg(dates.add_days(F.max("_last"), 1).alias("_as_of"))
+    return cum.join(as_of, "year_month").select(
+        "year_month",
+        "customer_id",
+        dates.whole_days("_last", "_as_of").cast("long").alias("recency"),
+        F.col("frequency").cast("long").alias("frequency"),
+        F.bround("_revenue", 2).cast("decimal(38,2)").alias("monetary"),
+    )
+
+
+def segment_migration(tx: DataFrame) -> DataFrame:
+    """Customers moving between segments from each month's snapshot to the
+    previous month with lines ('New' when absent there)."""
+    snaps = monthly_snapshots(tx)
+    segs = rfm_segments(rfm_scores(snaps, by=["year_month"])).select("year_month", "customer_id", "segment")
+    months = [r[0] for r in snaps.select("year_month").distinct().orderBy("year_month").collect()]
+    pairs = snaps.sparkSession.createDataFrame(list(zip(months[1:], months[:-1])), "year_month string, _prev string")
+    current = segs.join(F.broadcast(pairs), "year_month")
+    before = segs.select(F.col("year_month").alias("_prev"), "customer_id", F.col("segment").alias("from_segment"))
+    moved = current.join(before, ["_prev", "customer_id"], "left")
+    return moved.groupBy(
+        "year_month", F.coalesce(F.col("from_segment"), F.lit("New")).alias("from_segment"),
+        F.col("segment").alias("to_segment"),
+    ).agg(F.count(F.lit(1)).alias("customers"))
+
+
 SEGMENT_ORDER = SEGMENTS

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import cleaning, rfm
+from basketlens.operators import approx, cleaning, rfm
 from basketlens.plans.transactions import CLEAN_LINES_SQL, clean_lines
 from basketlens.session import work_folder
 from basketlens.sources import tables
@@ -59,6 +59,18 @@ def customer_playbook_actions(
     return write_table(actions, out or work_folder(spark, "customer_playbook_actions"))
 
 
+def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM scores and segments from sketched percent ranks, for customer
+    counts too large to rank exactly."""
+    metrics = rfm.rfm_metrics(clean_lines(spark, folder))
+    return approx.approx_rfm_scores(metrics).select(*rfm.RFM_COLUMNS)
+
+
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-by-month movement of customers between RFM segments."""
+    return rfm.segment_migration(clean_lines(spark, folder))
+
+
 def rfm_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """RFM scores and segments computed within each country as written,
     over identified valid lines of every country."""
@@ -67,8 +79,11 @@ def rfm_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # RFM in DuckDB over ``source``, ranked within groups of ``by`` when given.
-def rfm_sql(source: str, by: str = "") -> str:
+def rfm_sql(source: str, by: str = "", as_of_per_group: bool = False) -> str:
     sel = f"{by}, " if by else ""
+    ref_key = f" GROUP BY {by}" if as_of_per_group else ""
+    ref_sel = f"{by}, " if as_of_per_group else ""
+    ref_join = f"base JOIN ref USING ({by})" if as_of_per_group else "base, ref"
     whole = f"PARTITION BY {by}" if by else ""
 
     def score(col: str) -> str:
@@ -82,11 +97,11 @@ base AS (
   SELECT {sel}customer_id, max(invoice_ts) AS last_ts, count(DISTINCT invoice) AS frequency,
          CAST(round_even(sum(revenue), 2) AS DECIMAL(38,2)) AS monetary
   FROM {source} GROUP BY {sel}customer_id),
-ref AS (SELECT max(last_ts) + INTERVAL 1 DAY AS as_of FROM base),
+ref AS (SELECT {ref_sel}max(last_ts) + INTERVAL 1 DAY AS as_of FROM base{ref_key}),
 m AS (
   SELECT {sel}customer_id, CAST(date_diff('second', last_ts, as_of) // 86400 AS BIGINT) AS recency,
          CAST(frequency AS BIGINT) AS frequency, monetary
-  FROM base, ref),
+  FROM {ref_join}),
 s AS (
   SELECT *, 5 - {score("recency")} AS recency_score, {score("frequency")} AS frequency_score,
          {score("monetary")} AS monetary_score
@@ -144,3 +159,15 @@ RFM_BY_COUNTRY_SQL = """WITH valid AS (
     AND quantity > 0 AND quantity <= 1000 AND price > 0 AND price <= 500),""" + rfm_sql(
     "valid", "country"
 ) + " SELECT * FROM rfm"
+
+SEGMENT_MIGRATION_SQL = f"""WITH {CLEAN_LINES_SQL},
+months AS (SELECT DISTINCT year_month AS snap FROM clean),
+snap_lines AS (SELECT m.snap, c.* FROM months m JOIN clean c ON c.year_month <= m.snap),""" + rfm_sql(
+    "snap_lines", "snap", as_of_per_group=True
+) + """,
+ordered AS (SELECT snap, lag(snap) OVER (ORDER BY snap) AS prev FROM months)
+SELECT o.snap AS year_month, coalesce(p.segment, 'New') AS from_segment, c.segment AS to_segment,
+       count(*) AS customers
+FROM rfm c JOIN ordered o ON o.snap = c.snap AND o.prev IS NOT NULL
+LEFT JOIN rfm p ON p.snap = o.prev AND p.customer_id = c.customer_id
+GROUP BY 1, 2, 3"""
