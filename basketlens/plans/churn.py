@@ -122,6 +122,11 @@ def feature_importance(spark: SparkSession, folder: str, top: int | None = None)
     return imp if top is None else imp.where(F.col("rank") <= top)
 
 
+def churn_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out AUC of the logistic and forest churn models."""
+    return spark.read.parquet(f"{train_and_score(spark, folder)}/metrics")
+
+
 def backtest_cutoffs(tx: DataFrame, window_days: int = 90, lookback_days: int = 180) -> list[dt.datetime]:
     """Midnight on each first of the month from the first one at least
     ``lookback_days`` after the earliest line, while cutoff + window <= latest line."""

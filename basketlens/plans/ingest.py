@@ -37,10 +37,7 @@ def ingest_invoice_csv(spark: SparkSession, folder: str, out: str | None = None)
     Lines are keyed by (file_name, line_no): a second run over the same
     files appends nothing to either table.
     """
-    base = out or (
-        f"{checkpoint_root(spark)}/basketlens/invoice_csv/"
-        f"{input_fingerprint(spark, [tables.table_path(folder, 'invoice_csv')])}"
-    )
+    base = out or ingest_folder(spark, folder)
     parsed = csv_extracts.parse_csv_lines(tables.invoice_csv(spark, folder))
     keys = ["file_name", "line_no"]
     added = _append_new(spark, csv_extracts.valid_lines(parsed), f"{base}/lines", keys)
@@ -49,6 +46,16 @@ def ingest_invoice_csv(spark: SparkSession, folder: str, out: str | None = None)
     return spark.read.parquet(f"{base}/lines")
 
 
-def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Quarantined lines per reason of an ingestion folder."""
+def ingest_folder(spark: SparkSession, folder: str) -> str:
+    return (
+        f"{checkpoint_root(spark)}/basketlens/invoice_csv/"
+        f"{input_fingerprint(spark, [tables.table_path(folder, 'invoice_csv')])}"
+    )
+
+
+def csv_quarantine_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ingest the store extracts (if not done yet) and count quarantined
+    lines per reason, for the data owners of the stores."""
+    base = out or ingest_folder(spark, folder)
+    ingest_invoice_csv(spark, folder, out=base)
     return spark.read.parquet(f"{base}/quarantine").groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))

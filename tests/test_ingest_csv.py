@@ -127,3 +127,11 @@ def test_odd_lines(spark):
     reasons = {r["line_no"]: r["reason"] for r in csv_extracts.quarantined_lines(parsed).collect()}
     assert reasons == {7: "bad_date", 8: "bad_quantity", 9: "bad_price", 10: "bad_customer_id",
                        11: "malformed_quotes", 12: "field_count", 13: "field_count", 15: "bad_quantity"}
+
+
+def test_quarantine_summary_totals(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.01")
+    rows = ingest.csv_quarantine_summary(spark, folder, out=scratch).collect()
+    raw = spark.read.parquet(os.path.join(folder, "invoice_csv.parquet")).collect()
+    bad = sum(1 for r in raw if expected_row(r["line"]) is None)
+    assert sum(r["lines"] for r in rows) == bad
