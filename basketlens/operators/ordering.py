@@ -14,6 +14,11 @@ all rows, sends that whole order to one task.  ``with_running`` avoids both:
    bound of twice the slice count, and added back.
 
 The results are exact; split points only affect balance.
+
+Tables whose measured row count is at most ``SINGLE_TASK_ROWS`` (Spark conf
+``basketlens.ordering.singleTaskRows``) skip the slicing: one ordinary
+window over at most that many rows is cheaper than the slicing passes, and
+the count is a proven bound on what one task holds.
 """
 
 from __future__ import annotations
@@ -21,11 +26,25 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from basketlens.session import checkpoint_root
 
 
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def _small(df: DataFrame) -> DataFrame | None:
+    """``df`` cached, when its row count is within the single-task bound."""
+    limit = int(df.sparkSession.conf.get("basketlens.ordering.singleTaskRows", str(SINGLE_TASK_ROWS)))
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.count() <= limit:
+        return cached
+    cached.unpersist()
+    return None
+
+
 def _slices(df: DataFrame, slices: int | None) -> int:
     if slices:
         return slices
@@ -61,6 +80,14 @@ def with_running(
     """
     sums = dict(sums or {})
     by = list(by)
+    small = _small(df)
+    if small is not None:
+        w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(*order_by)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = small.withColumn(position, F.row_number().over(w).cast("long"))
+        for name, expr in sums.items():
+            out = out.withColumn(name, F.sum(expr).over(upto))
+        return out
     n = _slices(df, slices)
     tmp = {name: f"_v_{i}" for i, name in enumerate(sums)}
     base = df
@@ -133,6 +160,9 @@ def with_previous(
     slice) and broadcast.
     """
     by = list(by)
+    small = _small(df)
+    if small is not None:
+        return small.withColumn(name, F.lag(order_col).over(Window.partitionBy(*by).orderBy(order_col)))
     n = _slices(df, slices)
     ranged = _sliced(df, n, [F.col(c).asc() for c in by] + [F.col(order_col).asc()])
     w = Window.partitionBy("_slice", *by).orderBy(order_col)
