@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import dates
 from basketlens.functions.numbers import round_half_even
-from basketlens.operators.ordering import with_previous, with_running
+from basketlens.operators.ordering import materialize, with_previous, with_running
 
 FEATURES = [
     "recency",
@@ -115,7 +115,8 @@ def churn_features(
     if horizon_end is not None:
         outcome_cond = outcome_cond & (F.col("invoice_ts") <= _ts(horizon_end))
 
-    invoices = invoice_table(history)
+    # Invoice totals feed both the per-customer aggregate and the trend.
+    invoices = materialize(invoice_table(history))
     per = invoices.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("frequency"),
         F.sum("total").alias("_money"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketlens.functions import dates
 from basketlens.functions.numbers import equal_width_bin, round_half_even
 from basketlens.functions.rules import TIER_QUANTILES, TIERS, tier_of, tier_rank
+from basketlens.operators.ordering import materialize
 from basketlens.operators.quantiles import exact_percentiles
 from basketlens.operators.sales import pareto_curve
 
@@ -79,7 +80,8 @@ def run_rate_clv(tx: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     base = base.withColumn("daily_rate", F.col("total_revenue") / F.col("tenure_days"))
     base = base.withColumn("predicted_clv", round_half_even(F.col("daily_rate") * horizon))
     base = base.withColumn("historical_clv", round_half_even("total_revenue"))
-    return quantile_tiers(base).select(*RUN_RATE_COLUMNS)
+    # The tier edges and the final rows both read the customer table.
+    return quantile_tiers(materialize(base)).select(*RUN_RATE_COLUMNS)
 
 
 def purchase_summary(tx: DataFrame) -> DataFrame:

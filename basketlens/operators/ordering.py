@@ -35,14 +35,30 @@ from basketlens.session import checkpoint_root
 SINGLE_TASK_ROWS = 1_000_000
 
 
-def _small(df: DataFrame) -> DataFrame | None:
-    """``df`` cached, when its row count is within the single-task bound."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for the several branches that read it.
+
+    The rows are persisted in memory, spilling to disk.  A block lost with
+    an executor is recomputed from the (deterministic) plan, so every reader
+    sees the same rows.  Use ``checkpointed`` where the rows themselves are
+    not a deterministic function of the input.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _fits_one_task(df: DataFrame) -> bool:
+    """True when the (materialized) table is within the single-task bound."""
     limit = int(df.sparkSession.conf.get("basketlens.ordering.singleTaskRows", str(SINGLE_TASK_ROWS)))
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() <= limit:
-        return cached
-    cached.unpersist()
-    return None
+    return df.count() <= limit
 
 
 def _slices(df: DataFrame, slices: int | None) -> int:
@@ -58,9 +74,7 @@ def _sliced(df: DataFrame, n: int, sort_keys: Sequence[Column]) -> DataFrame:
     they are written once with a reliable checkpoint: every later branch,
     and any task retried after an executor loss, sees the same slices.
     """
-    ranged = df.repartitionByRange(n, *sort_keys).withColumn("_slice", F.spark_partition_id())
-    checkpoint_root(df.sparkSession)
-    return ranged.checkpoint(eager=True)
+    return checkpointed(df.repartitionByRange(n, *sort_keys).withColumn("_slice", F.spark_partition_id()))
 
 
 def with_running(
@@ -80,11 +94,11 @@ def with_running(
     """
     sums = dict(sums or {})
     by = list(by)
-    small = _small(df)
-    if small is not None:
+    df = materialize(df)
+    if _fits_one_task(df):
         w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(*order_by)
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = small.withColumn(position, F.row_number().over(w).cast("long"))
+        out = df.withColumn(position, F.row_number().over(w).cast("long"))
         for name, expr in sums.items():
             out = out.withColumn(name, F.sum(expr).over(upto))
         return out
@@ -135,16 +149,25 @@ def with_running(
 def value_counts_running(
     df: DataFrame, value: str, by: Sequence[str] = (), slices: int | None = None
 ) -> DataFrame:
-    """Distinct values of ``value`` per group with their count ``n`` and
-    ``below`` = number of rows of the group with a strictly smaller value.
+    """Distinct values of ``value`` per group with their count ``n``,
+    ``below`` = rows of the group with a strictly smaller value, and
+    ``group_rows`` = rows of the group.
 
     The counts are aggregated map-side first, so a value shared by a third
     of all rows costs one row per map task.
     """
+    by = list(by)
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("n"))
     ranked = with_running(counts, [F.col(value).asc()], by=by,
                           sums={"cum": F.col("n")}, position="_rank", slices=slices)
-    return ranked.select(*by, value, "n", (F.col("cum") - F.col("n")).alias("below"))
+    # The last running count of a group is its size.
+    if by:
+        sizes = ranked.groupBy(*by).agg(F.max("cum").alias("group_rows"))
+        return ranked.join(sizes, by).select(*by, value, "n", (F.col("cum") - F.col("n")).alias("below"),
+                                              "group_rows")
+    sizes = ranked.agg(F.max("cum").alias("group_rows"))
+    return ranked.crossJoin(F.broadcast(sizes)).select(value, "n", (F.col("cum") - F.col("n")).alias("below"),
+                                                       "group_rows")
 
 
 def with_previous(
@@ -160,9 +183,9 @@ def with_previous(
     slice) and broadcast.
     """
     by = list(by)
-    small = _small(df)
-    if small is not None:
-        return small.withColumn(name, F.lag(order_col).over(Window.partitionBy(*by).orderBy(order_col)))
+    df = materialize(df)
+    if _fits_one_task(df):
+        return df.withColumn(name, F.lag(order_col).over(Window.partitionBy(*by).orderBy(order_col)))
     n = _slices(df, slices)
     ranged = _sliced(df, n, [F.col(c).asc() for c in by] + [F.col(order_col).asc()])
     w = Window.partitionBy("_slice", *by).orderBy(order_col)

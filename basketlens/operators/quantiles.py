@@ -30,11 +30,6 @@ def attach(df: DataFrame, small: DataFrame, by: Sequence[str] = ()) -> DataFrame
     return df.crossJoin(F.broadcast(small))
 
 
-def _with_group_sizes(vc: DataFrame, by: Sequence[str]) -> DataFrame:
-    sizes = vc.groupBy(*by).agg(F.sum("n").alias("_N"))
-    return attach(vc, sizes, by)
-
-
 def exact_percentiles(
     df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -45,7 +40,7 @@ def exact_percentiles(
     definition NumPy, pandas and DuckDB's ``quantile_cont`` use.  NULL values
     are ignored.
     """
-    vc = _with_group_sizes(value_counts_running(df.where(F.col(value).isNotNull()), value, by), by)
+    vc = value_counts_running(df.where(F.col(value).isNotNull()), value, by).withColumnRenamed("group_rows", "_N")
     aggs = [F.max("_N").alias("_N")]
     cum = F.col("below") + F.col("n")
     for i, p in enumerate(probs):
@@ -74,7 +69,7 @@ def quartile_cuts(df: DataFrame, value: str, prefix: str, by: Sequence[str] = ()
     three cut values c_k = the largest value whose score is at most k.
     Returns one row per group with ``{prefix}1`` to ``{prefix}3``.
     """
-    vc = _with_group_sizes(value_counts_running(df, value, by), by)
+    vc = value_counts_running(df, value, by).withColumnRenamed("group_rows", "_N")
     key = 4 * F.col("below") + 2 * F.col("n") + 2
     return vc.groupBy(*by).agg(
         *[F.max(F.when(key <= k * F.col("_N"), F.col(value))).alias(f"{prefix}{k}") for k in (1, 2, 3)]

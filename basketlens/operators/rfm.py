@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import dates
 from basketlens.functions.rules import SEGMENTS, segment_of
+from basketlens.operators.ordering import materialize
 from basketlens.operators.quantiles import attach, quartile_cuts, quartile_score
 
 RFM_COLUMNS = [
@@ -46,13 +47,15 @@ def rfm_metrics(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.sum("revenue").alias("_revenue"),
     )
     as_of = per_customer.agg(dates.add_days(F.max("_last"), 1).alias("_as_of"))
-    return per_customer.crossJoin(F.broadcast(as_of)).select(
+    metrics = per_customer.crossJoin(F.broadcast(as_of)).select(
         *by,
         "customer_id",
         dates.whole_days("_last", "_as_of").cast("long").alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),
         F.bround("_revenue", 2).cast("decimal(38,2)").alias("monetary"),
     )
+    # Scores and the final table both read the metrics: compute them once.
+    return materialize(metrics)
 
 
 def rfm_scores(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -53,37 +53,38 @@ def train_and_score(
     spark: SparkSession, folder: str, out: str | None = None, trees: int = 200, depth: int = 10, seed: int = 42
 ) -> str:
     """Build features, train both classifiers, score every active customer
-    and write the scored table, the models, test AUCs and importances.
+    and write the scored table, the models, importances and test AUCs.
 
-    Everything lands in one folder keyed by the input and parameters; a
-    rerun finds the finished tables there and does not train again.
+    Everything lands in one folder keyed by the input and parameters.  The
+    metrics table is written last; a rerun that finds it does not train
+    again, and one that finds only the features table starts from it.
     Returns the folder.
     """
     base = out or model_folder(spark, folder, trees=trees, depth=depth, seed=seed)
-    if table_exists(spark, f"{base}/scored"):
+    if table_exists(spark, f"{base}/metrics"):
         return base
     if not table_exists(spark, f"{base}/features"):
         churn_features(spark, folder).write.mode("overwrite").parquet(f"{base}/features")
     features = spark.read.parquet(f"{base}/features")
     models, rows = churn_models.fit_churn_models(features, seed=seed, trees=trees, depth=depth)
-    scored = churn_models.score_churn(rows, models)
-    scored.write.mode("overwrite").parquet(f"{base}/scored_staging")
-    staged = spark.read.parquet(f"{base}/scored_staging")
-    aucs = {}
-    for name in ("churn_prob_lr", "churn_prob_rf"):
-        aucs[name] = evaluation.roc_auc(staged, name).first()["auc"]
+    churn_models.score_churn(rows, models).write.mode("overwrite").parquet(f"{base}/scored")
+    scored = spark.read.parquet(f"{base}/scored")
+    export_csv(scored, f"{base}/csv")
     importances = [float(v) for v in models.forest.featureImportances.toArray()]
-    log.info("churn models: test AUC %s; forest importances %s", aucs,
-             dict(zip(cf.FEATURES, importances)))
     evaluation.importance_table(spark, importances).write.mode("overwrite").parquet(f"{base}/importances")
-    spark.createDataFrame([(k, v) for k, v in aucs.items()], "model string, test_auc double") \
-        .write.mode("overwrite").parquet(f"{base}/metrics")
     models.forest.write().overwrite().save(f"{base}/forest")
     models.logistic.write().overwrite().save(f"{base}/logistic")
     with open_text(spark, f"{base}/standardization.json") as fh:
         fh.write(json.dumps({"means": models.means, "deviations": models.deviations}))
-    staged.write.mode("overwrite").parquet(f"{base}/scored")
-    export_csv(spark.read.parquet(f"{base}/scored"), f"{base}/csv")
+    aucs = evaluation.roc_auc(scored, "churn_prob_lr").select(F.lit("churn_prob_lr").alias("model"), "auc").unionByName(
+        evaluation.roc_auc(scored, "churn_prob_rf").select(F.lit("churn_prob_rf").alias("model"), "auc")
+    ).withColumnRenamed("auc", "test_auc")
+    aucs.write.mode("overwrite").parquet(f"{base}/metrics")
+    log.info(
+        "churn models: test AUC %s; forest importances %s",
+        {r["model"]: r["test_auc"] for r in spark.read.parquet(f"{base}/metrics").collect()},
+        dict(zip(cf.FEATURES, importances)),
+    )
     return base
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.numbers import round_half_even
 from basketlens.operators import clv
 from basketlens.operators import purchase_models as pm
+from basketlens.operators.ordering import materialize
 from basketlens.plans.transactions import CLEAN_LINES_SQL, clean_lines
 from basketlens.session import work_folder
 from basketlens.sources import tables
@@ -136,8 +137,8 @@ def model_clv_table(tx: DataFrame, horizon: float = clv.HORIZON_DAYS,
                     penalizer: float = pm.PENALIZER) -> tuple[DataFrame | None, str]:
     """Model-based value of repeat customers, or (None, reason) when the
     models cannot be used."""
-    summary = clv.purchase_summary(tx)
-    repeat = clv.repeat_customers(summary)
+    # Both fits and the final rows read the repeat customers: compute them once.
+    repeat = materialize(clv.repeat_customers(clv.purchase_summary(tx)))
     if repeat.limit(1).count() == 0:
         return None, "no repeat customers"
     try:
