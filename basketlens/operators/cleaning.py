@@ -42,12 +42,17 @@ def keep_condition(
     max_quantity: int = MAX_QUANTITY,
     max_price: float = MAX_PRICE,
 ) -> Column:
-    """True for lines that cleaning keeps; ``country=None`` keeps every country."""
+    """True for lines that cleaning keeps (NULL counts as not kept);
+    ``country=None`` keeps every country.
+
+    Written as a conjunction of plain comparisons so that every part can be
+    pushed into the Parquet reader as a row-group filter.
+    """
     cond = F.col("customer_id").isNotNull()
     if country is not None:
         cond = cond & (F.col("country") == F.lit(country))
-    cond = cond & ~is_cancellation("invoice", prefix) & valid_sale("quantity", "price", max_quantity, max_price)
-    return F.coalesce(cond, F.lit(False))
+    not_cancelled = F.col("invoice").isNull() | ~F.col("invoice").startswith(prefix)
+    return cond & not_cancelled & valid_sale("quantity", "price", max_quantity, max_price)
 
 
 def with_revenue(df: DataFrame) -> DataFrame:
