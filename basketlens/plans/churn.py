@@ -172,7 +172,10 @@ def churn_backtest(
     ])
     ts = F.col("invoice_ts")
     hits = F.filter(windows, lambda w: (ts >= w["lo"]) & (ts <= w["hi"]))
-    matched = tx.select("customer_id", "invoice_ts", F.explode(hits).alias("w")).select(
+    # Lines of a customer at one timestamp count once, so the expansion
+    # over cutoffs runs on distinct (customer, timestamp) pairs.
+    stamps = tx.select("customer_id", "invoice_ts").distinct()
+    matched = stamps.select("customer_id", "invoice_ts", F.explode(hits).alias("w")).select(
         "customer_id",
         F.col("w.c").alias("cutoff"),
         (F.col("invoice_ts") <= F.col("w.c")).alias("_hist"),
