@@ -321,3 +321,18 @@ def importance_table(spark: SparkSession, importances: Sequence[float], top: int
     )
     return spark.createDataFrame(ranked, schema)
 
+
+
+def calibration_table(scored: DataFrame, score: str = "churn_prob", bins: int = 10) -> DataFrame:
+    """Held-out calibration: test customers in ``bins`` equal-width score
+    bins with their mean score and observed churn rate."""
+    raw = F.floor(F.col(score) * F.lit(float(bins))) + 1
+    binned = scored.where(F.col("is_test")).select(
+        F.least(F.greatest(raw, F.lit(1)), F.lit(bins)).cast("int").alias("bin"), score, "churned"
+    )
+    return binned.groupBy("bin").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg(score).alias("mean_prob"),
+        F.avg(F.col("churned").cast("double")).alias("churn_rate"),
+    ).select("bin", ((F.col("bin") - 1) / F.lit(float(bins))).alias("bin_low"), "customers", "mean_prob",
+             "churn_rate")

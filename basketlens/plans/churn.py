@@ -128,6 +128,12 @@ def churn_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{train_and_score(spark, folder)}/metrics")
 
 
+def churn_model_calibration(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Observed churn rate per bin of the forest's churn probability on
+    held-out customers, to check that the scores can be read as rates."""
+    return evaluation.calibration_table(churn_scoring_export(spark, folder), "churn_prob_rf", bins)
+
+
 def backtest_cutoffs(tx: DataFrame, window_days: int = 90, lookback_days: int = 180) -> list[dt.datetime]:
     """Midnight on each first of the month from the first one at least
     ``lookback_days`` after the earliest line, while cutoff + window <= latest line."""

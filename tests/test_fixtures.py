@@ -109,3 +109,12 @@ def test_priority_rules(spark):
     df = spark.createDataFrame([(p,) for p in (0.3, 0.5, 0.6, 0.61)], "p double")
     prio = priority_of(F.lit("At Risk"), F.col("p"), F.lit(200.0), F.lit(100.0), F.lit(50.0))
     assert [r[0] for r in df.select(prio).collect()] == ["Low", "Medium", "High", "Critical"]
+
+
+def test_calibration_table(spark):
+    rows = [(i, (i % 10) / 10 + 0.05, int(i % 10 >= 5), True) for i in range(100)]
+    df = spark.createDataFrame(rows, "customer_id long, churn_prob double, churned int, is_test boolean")
+    got = {r["bin"]: r for r in evaluation.calibration_table(df).collect()}
+    assert sorted(got) == list(range(1, 11))
+    assert all(r["customers"] == 10 for r in got.values())
+    assert got[1]["churn_rate"] == 0.0 and got[10]["churn_rate"] == 1.0
