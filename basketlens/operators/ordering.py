@@ -41,13 +41,18 @@ def materialize(df: DataFrame) -> DataFrame:
     The rows are persisted in memory, spilling to disk.  A block lost with
     an executor is recomputed from the (deterministic) plan, so every reader
     sees the same rows.  Use ``checkpointed`` where the rows themselves are
-    not a deterministic function of the input.
+    not a deterministic function of the input.  ``spark.catalog.clearCache()``
+    releases them once the results are written.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
+    kept, _ = _materialize_counted(df)
     return kept
 
 
+def _materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count()
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in
     the shared checkpoint folder."""
@@ -55,10 +60,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _fits_one_task(df: DataFrame) -> bool:
-    """True when the (materialized) table is within the single-task bound."""
+def _fits_one_task(df: DataFrame, rows: int) -> bool:
+    """True when ``rows``, the measured size of ``df``, is within the single-task bound."""
     limit = int(df.sparkSession.conf.get("basketlens.ordering.singleTaskRows", str(SINGLE_TASK_ROWS)))
-    return df.count() <= limit
+    return rows <= limit
 
 
 def _slices(df: DataFrame, slices: int | None) -> int:
@@ -94,8 +99,8 @@ def with_running(
     """
     sums = dict(sums or {})
     by = list(by)
-    df = materialize(df)
-    if _fits_one_task(df):
+    df, rows = _materialize_counted(df)
+    if _fits_one_task(df, rows):
         w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(*order_by)
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         out = df.withColumn(position, F.row_number().over(w).cast("long"))
@@ -183,8 +188,8 @@ def with_previous(
     slice) and broadcast.
     """
     by = list(by)
-    df = materialize(df)
-    if _fits_one_task(df):
+    df, rows = _materialize_counted(df)
+    if _fits_one_task(df, rows):
         return df.withColumn(name, F.lag(order_col).over(Window.partitionBy(*by).orderBy(order_col)))
     n = _slices(df, slices)
     ranged = _sliced(df, n, [F.col(c).asc() for c in by] + [F.col(order_col).asc()])
