@@ -118,3 +118,25 @@ def test_calibration_table(spark):
     assert sorted(got) == list(range(1, 11))
     assert all(r["customers"] == 10 for r in got.values())
     assert got[1]["churn_rate"] == 0.0 and got[10]["churn_rate"] == 1.0
+
+
+def test_master_left_join_keeps_every_segment_customer(spark):
+    from basketlens.operators import decisions
+
+    # Made-up customers: 3 has no value row and 2 and 3 have no churn score.
+    rfm = spark.createDataFrame(
+        [(1, "At Risk", "244", 40, 5, Decimal("900.00")), (2, "Champions", "444", 2, 9, Decimal("5000.00")),
+         (3, "Lost", "111", 300, 1, Decimal("10.00"))],
+        "customer_id long, segment string, rfm_score string, recency long, frequency long, monetary decimal(38,2)",
+    )
+    value = spark.createDataFrame([(1, 500.0, "Gold"), (2, 100.0, "Bronze")],
+                                  "customer_id long, predicted_clv double, clv_tier string")
+    scored = spark.createDataFrame([(1, 0.7, "High")], "customer_id long, churn_prob double, churn_risk string")
+    got = {r["customer_id"]: r for r in decisions.master_table(rfm, value, scored, how="left").collect()}
+    assert sorted(got) == [1, 2, 3]
+    # At Risk, probability above 0.6 and value above the median (300) of known values.
+    assert got[1]["priority"] == "Critical" and got[1]["action"] == "urgent_offer"
+    assert got[2]["priority"] == "Low" and got[2]["action"] == "vip"
+    assert got[3]["predicted_clv"] is None and got[3]["priority"] == "Low" and got[3]["action"] == "monitor"
+    inner = decisions.master_table(rfm, value, scored).collect()
+    assert [r["customer_id"] for r in inner] == [1]
