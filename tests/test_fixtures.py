@@ -140,3 +140,18 @@ def test_master_left_join_keeps_every_segment_customer(spark):
     assert got[3]["predicted_clv"] is None and got[3]["priority"] == "Low" and got[3]["action"] == "monitor"
     inner = decisions.master_table(rfm, value, scored).collect()
     assert [r["customer_id"] for r in inner] == [1]
+
+
+def test_clv_falls_back_to_run_rate_without_repeat_customers(spark):
+    from basketlens.plans import value
+
+    # Made-up lines: every customer buys on a single day, so no repeat buyers.
+    rows = [(f"{100 + i}", "A", None, 2, dt.datetime(2023, 1, 1 + i, 10, 0), Decimal("5.00"), i + 1, "United Kingdom")
+            for i in range(6)]
+    tx = cleaning.clean_transactions(spark.createDataFrame(rows, LINE_SCHEMA))
+    table, method = value.clv_table(tx)
+    got = table.collect()
+    assert method == "run_rate"
+    assert len(got) == 6 and {r["clv_method"] for r in got} == {"run_rate"}
+    assert all(r["predicted_purchases"] is None and r["frequency"] is None for r in got)
+    assert table.columns == value.CLV_EXPORT_COLUMNS
