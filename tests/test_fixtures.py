@@ -155,3 +155,14 @@ def test_clv_falls_back_to_run_rate_without_repeat_customers(spark):
     assert len(got) == 6 and {r["clv_method"] for r in got} == {"run_rate"}
     assert all(r["predicted_purchases"] is None and r["frequency"] is None for r in got)
     assert table.columns == value.CLV_EXPORT_COLUMNS
+
+
+def test_models_refuse_a_single_class(spark):
+    from basketlens.operators.churn_features import FEATURE_COLUMNS
+    from basketlens.operators.churn_models import fit_churn_models
+
+    # Made-up feature rows in which nobody churned.
+    rows = [tuple([i] + [float(i % 7)] * 13 + [0]) for i in range(40)]
+    schema = ", ".join(["customer_id long"] + [f"{c} double" for c in FEATURE_COLUMNS[1:-1]] + ["churned int"])
+    with pytest.raises(ValueError):
+        fit_churn_models(spark.createDataFrame(rows, schema), trees=2, depth=2)
