@@ -166,3 +166,19 @@ def test_models_refuse_a_single_class(spark):
     schema = ", ".join(["customer_id long"] + [f"{c} double" for c in FEATURE_COLUMNS[1:-1]] + ["churned int"])
     with pytest.raises(ValueError):
         fit_churn_models(spark.createDataFrame(rows, schema), trees=2, depth=2)
+
+
+def test_top_priority_orders(spark):
+    from basketlens.operators import decisions
+
+    # Made-up master rows with every priority.
+    rows = [(i, "At Risk", "222", float(100 - i), "Gold", 0.5, "Medium", p, "nudge")
+            for i, p in enumerate(["Low", "Medium", "High", "Critical"])]
+    master = spark.createDataFrame(
+        rows, "customer_id long, segment string, rfm_score string, predicted_clv double, clv_tier string, "
+              "churn_prob double, churn_risk string, priority string, action string")
+    every = ["Critical", "High", "Medium", "Low"]
+    by_label = [r["priority"] for r in decisions.top_priority_customers(master, every).collect()]
+    by_severity = [r["priority"] for r in decisions.top_priority_customers(master, every, order="severity").collect()]
+    assert by_label == ["Critical", "High", "Low", "Medium"]
+    assert by_severity == ["Critical", "High", "Medium", "Low"]
