@@ -100,12 +100,14 @@ def value_trend(invoices: DataFrame, order_by: str = "invoice") -> DataFrame:
 
 def churn_features(
     tx: DataFrame, window_days: int = 90, lookback_days: int = 180, cutoff: dt.datetime | None = None,
-    horizon_end: dt.datetime | None = None,
+    horizon_end: dt.datetime | None = None, trend_order: str = "invoice",
 ) -> DataFrame:
     """Per active customer, the 13 features from history and ``churned``.
 
     ``cutoff`` defaults to the latest timestamp minus ``window_days``;
     ``horizon_end`` (default: no end) bounds the outcome period.
+    ``trend_order`` orders invoices for the value trend: by invoice text
+    (default) or ``"time"`` (first timestamp, then invoice text).
     """
     if cutoff is None:
         cutoff = churn_cutoff(tx, window_days)
@@ -137,7 +139,7 @@ def churn_features(
         .agg(F.count(F.lit(1)).alias("unique_products"))
     )
     gaps = purchase_gaps(history)
-    trend = value_trend(invoices)
+    trend = value_trend(invoices, "first_ts" if trend_order == "time" else "invoice")
     bought_after = tx.where(outcome_cond).select("customer_id").distinct().withColumn("_after", F.lit(True))
 
     joined = (

@@ -118,3 +118,8 @@ def test_split_is_stratified_and_order_free(spark, folder):
         assert abs(t - 0.25 * size) < 1
     again = stratified_split(feats.repartition(3, F.rand(7))).collect()
     assert {r["customer_id"] for r in again if r["is_test"]} == {r["customer_id"] for r in tests}
+
+
+def test_value_trend_in_time_order(boundary_tx):
+    got = {r["customer_id"]: r["value_trend"] for r in cf.churn_features(boundary_tx, trend_order="time").collect()}
+    assert got[1] == pytest.approx(37.5)
