@@ -100,7 +100,7 @@ def value_trend(invoices: DataFrame, order_by: str = "invoice") -> DataFrame:
 
 def churn_features(
     tx: DataFrame, window_days: int = 90, lookback_days: int = 180, cutoff: dt.datetime | None = None,
-    horizon_end: dt.datetime | None = None, trend_order: str = "invoice",
+    horizon_end: dt.datetime | None = None, trend_order: str = "invoice", grain: str = "line",
 ) -> DataFrame:
     """Per active customer, the 13 features from history and ``churned``.
 
@@ -108,6 +108,9 @@ def churn_features(
     ``horizon_end`` (default: no end) bounds the outcome period.
     ``trend_order`` orders invoices for the value trend: by invoice text
     (default) or ``"time"`` (first timestamp, then invoice text).
+    ``grain`` is the unit of ``avg_order_value`` and ``avg_days_between``:
+    ``"line"`` (default: mean line revenue, gaps between consecutive lines)
+    or ``"invoice"`` (mean invoice revenue, gaps between consecutive invoices).
     """
     if cutoff is None:
         cutoff = churn_cutoff(tx, window_days)
@@ -149,7 +152,7 @@ def churn_features(
         .join(bought_after, "customer_id", "left")
     )
     as_of_lit = _ts(as_of)
-    lines = F.col("_lines")
+    lines = F.col("_lines") if grain == "line" else F.col("frequency")
     return joined.select(
         "customer_id",
         dates.whole_days("_last", as_of_lit).cast("long").alias("recency"),
@@ -157,7 +160,7 @@ def churn_features(
         F.bround("_money", 2).cast("double").alias("monetary"),
         round_half_even(F.col("_money").cast("double") / lines).alias("avg_order_value"),
         F.coalesce(F.col("unique_products"), F.lit(0)).cast("long").alias("unique_products"),
-        (F.col("_units").cast("double") / lines).alias("avg_quantity"),
+        (F.col("_units").cast("double") / F.col("_lines")).alias("avg_quantity"),
         F.col("_units").cast("long").alias("total_items"),
         dates.whole_days("_first", as_of_lit).cast("long").alias("days_since_first"),
         F.when(lines > 1, F.col("_gap_days").cast("double") / (lines - 1)).otherwise(F.lit(0.0)).alias(

@@ -123,3 +123,10 @@ def test_split_is_stratified_and_order_free(spark, folder):
 def test_value_trend_in_time_order(boundary_tx):
     got = {r["customer_id"]: r["value_trend"] for r in cf.churn_features(boundary_tx, trend_order="time").collect()}
     assert got[1] == pytest.approx(37.5)
+
+
+def test_invoice_grain(boundary_tx):
+    got = {r["customer_id"]: r for r in cf.churn_features(boundary_tx, grain="invoice").collect()}
+    assert got[1]["avg_order_value"] == 55.0
+    assert got[1]["avg_days_between"] == 88.0
+    assert got[1]["avg_quantity"] == 4.25
