@@ -21,6 +21,9 @@ from basketlens.llm.rows import as_bytes, with_computed
 
 LEVEL = 3
 PIECE = 2_000
+FOLDS = 4
+# Very short texts differ by much more per byte; beyond this it says no more.
+LARGEST_DIFFERENCE = 0.2
 
 
 @dataclass(frozen=True)
@@ -43,12 +46,18 @@ def _logistic(x):
 
 
 def _size_difference(good: bytes, bad: bytes):
-    """How many bytes less a text takes with the good dictionary, per byte; 0 if empty."""
+    """How many bytes less a text takes with the good dictionary, per byte, within
+    ``LARGEST_DIFFERENCE`` either way; 0 if empty."""
     packers = [
         zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False, write_dict_id=False)
         for d in (good, bad)
     ]
-    return lambda text: (len(packers[1].compress(text)) - len(packers[0].compress(text))) / len(text) if text else 0.0
+
+    def difference(text: bytes) -> float:
+        good_size, bad_size = (len(p.compress(text)) for p in packers)
+        return min(max((bad_size - good_size) / max(1, len(text)), -LARGEST_DIFFERENCE), LARGEST_DIFFERENCE)
+
+    return difference
 
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
@@ -81,9 +90,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 1500, longest:
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; NULL is
     unlabelled).  Of each class the ``sample`` labelled ids with the lowest
     hash are taken, without texts of over ``longest`` characters, which
-    bounds what reaches the driver.  Half of them make the dictionaries, the
-    others the curve, weighted to the classes' shares among all labels.  If
-    a class has no text, every score is the share of good labels.
+    bounds what reaches the driver.  The curve is fitted to texts that the
+    dictionaries have not seen: each quarter is measured with dictionaries of
+    the others.  It is weighted to the classes' shares among all labels.  If a
+    class has fewer than two texts, every score is the share of good labels.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     counts = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}
@@ -93,17 +103,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 1500, longest:
         picked = part if picked is None else picked.unionByName(part)
     texts = docs.select("doc_id", F.col("text")).where(F.length("text").between(1, longest))
     rows = texts.join(F.broadcast(picked), "doc_id").select("doc_id", "quality", F.col("text").cast("binary")).collect()
-    rows.sort(key=lambda r: (hash(r[0] * 2_654_435_761 % 2**32), r[1], r[2]))
-    by_class = {q: [bytes(t) for _, quality, t in rows if quality == q] for q in (0, 1)}
+    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
+    texts_of = {q: [bytes(t) for _, quality, t in rows if quality == q] for q in (0, 1)}
     total = sum(counts.values())
-    if not by_class[0] or not by_class[1]:
+    if min(map(len, texts_of.values())) < 2:
         share = (counts.get(1, 0) + 1) / (total + 2)
         return QualityModel(b"\n" * 8, b"\n" * 8, 0.0, float(np.log(share / (1 - share))))
-    good, bad = (_dictionary(by_class[q][::2], size) for q in (1, 0))
-    difference = _size_difference(good, bad)
-    rest = [(difference(t), q, counts[q] / total / len(x)) for q in (0, 1) for x in [by_class[q][1::2] or by_class[q]] for t in x]
-    x, y, weight = (np.array(c, float) for c in zip(*rest))
-    return QualityModel(good, bad, *_fit_curve(x, y, weight * len(rest)))
+
+    seen = []
+    for fold in range(FOLDS):
+        others = {q: [t for i, t in enumerate(x) if i % FOLDS != fold] for q, x in texts_of.items()}
+        difference = _size_difference(_dictionary(others[1], size), _dictionary(others[0], size))
+        for quality, own in texts_of.items():
+            seen += [(difference(t), quality, counts[quality] / total / len(own)) for t in own[fold::FOLDS]]
+    x, y, weight = (np.array(c, float) for c in zip(*seen))
+    good, bad = (_dictionary(texts_of[q], size) for q in (1, 0))
+    return QualityModel(good, bad, *_fit_curve(x, y, weight * len(seen)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:

@@ -11,8 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import (
-    chat_repair, decontamination, fingerprints, packing, quality, token_files, url_rules, warc,
+    chat_repair,
+    decontamination,
+    fingerprints,
+    packing,
+    quality,
+    token_files,
+    url_rules,
+    warc,
 )
+from basketlens.llm import near_duplicates as copies
+from basketlens.llm import repeated_text as repeats
 from basketlens.session import work_folder
 from basketlens.sources.tables import table_path
 
@@ -82,3 +91,22 @@ def token_archive(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     return url_rules.judge_urls(_table(spark, folder, "pages", "page_id", "url"), url_rules.rule_table(spark, URL_RULES))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share 80 percent of their word pairs."""
+    found = copies.near_duplicates(_documents(spark, folder), size=2, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur twice."""
+    cut = repeats.remove_repeats(_documents(spark, folder))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,3 +59,19 @@ def batches_of(rows: Iterator[tuple], schema: pa.Schema, size: int = 4096) -> It
             held = []
     if held:
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` replaced by its hash (``text_hash``) and its compressed
+    bytes (``packed``), for jobs that must send whole texts through a shuffle."""
+    others = docs.drop("text", "text_hash", "packed")
+    hashed = F.xxhash64("text").alias("text_hash")
+    rows = docs.select(*others.columns, hashed, F.col("text").cast("binary").alias("packed"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            packed = pa.array([press(x.as_py() or b"") for x in batch.column(batch.num_columns - 1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed], names=batch.schema.names)
+
+    return rows.mapInArrow(pack, rows.schema)
