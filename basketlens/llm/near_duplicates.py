@@ -62,11 +62,6 @@ def min_hash_pairs(shingles: np.ndarray) -> list[int]:
     return ((pairs[:, 0] * np.uint64(0x9E3779B97F4A7C15)) ^ pairs[:, 1]).view(np.int64).tolist()
 
 
-def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * shared >= percent * (len(a) + len(b) - shared)
-
-
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
     """Per row its set's ``node`` (a digest), size and MinHash pairs, and the text's hash."""
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("node", pa.int64()), ("n_shingles", pa.int64()), ("pairs", pa.list_(pa.int64()))])
@@ -95,51 +90,61 @@ def _table_rows(nodes: DataFrame) -> DataFrame:
     return rows.withColumn("key", F.xxhash64("table", first, second)).withColumn("near", near)
 
 
-def _close_pairs(rows: DataFrame) -> DataFrame:
+def _close_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different components among ``NEIGHBOURS`` neighbours of a table's group.
 
     Rows are range-partitioned by key and order, which splits large groups,
-    and compared with the rows before them as whole arrays.
+    and compared with the rows before them as whole arrays.  Pairs that cannot
+    be similar enough are left out: their sizes differ too much, or their
+    distances to the same third node do, as one minus the similarity is a metric.
     """
+    farthest = 1 - percent / 100 + 1e-9
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = [np.empty(0, np.int64)] * 3
+        tail = None
         for batch in batches:
             own = [c.to_numpy() for c in batch.columns]
-            key, node, component = (np.concatenate(x) for x in zip(tail, own))
+            held = len(tail[0]) if tail else 0
+            columns = [np.concatenate(x) for x in zip(tail, own)] if tail else own
+            key, node, component, size, centre, distance = columns
             found = []
             for step in range(1, NEIGHBOURS + 1):
-                new = np.arange(max(step, len(tail[0])), len(key))
-                new = new[(key[new] == key[new - step]) & (component[new] != component[new - step])]
-                found.append(np.column_stack([node[new], node[new - step]]))
+                b = np.arange(max(step, held), len(key))
+                a = b - step
+                near = (key[a] == key[b]) & (component[a] != component[b])
+                near &= 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+                near &= (centre[a] != centre[b]) | (np.abs(distance[a] - distance[b]) <= farthest)
+                found.append(np.column_stack([node[a[near]], node[b[near]]]))
             pair = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1])], names=["a", "b"])
-            tail = [x[-NEIGHBOURS:] for x in (key, node, component)]
+            tail = [x[-NEIGHBOURS:] for x in columns]
 
-    ordered = rows.select("key", "near", "node", "component").repartitionByRange("key", "near", "node")
-    ordered = ordered.sortWithinPartitions("key", "near", "node").select("key", "node", "component")
+    order = ["key", "near", "node"]
+    ordered = rows.select(*order, "component", "n_shingles", "centre", "distance").repartitionByRange(*order)
+    ordered = ordered.sortWithinPartitions(*order).drop("near")
     return ordered.mapInArrow(pairs, "a long, b long").distinct()
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
+def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The pairs (``a``, ``b``) with how many shingles of their full sets they share, and of how many."""
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         last: tuple[bytes, np.ndarray] = b"", np.empty(0, np.uint64)
         for batch in batches:
-            links = []
-            for a, b, text_a, text_b in zip(*(c.to_pylist() for c in batch.columns)):
+            shared, total = [], []
+            for text_a, text_b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 if last[0] != text_a:
                     last = text_a, shingle_set(unpack(text_a), size)
-                if similar(last[1], shingle_set(unpack(text_b), size), percent):
-                    links.append((a, b))
-            a, b = zip(*links) if links else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+                other = shingle_set(unpack(text_b), size)
+                shared.append(len(np.intersect1d(last[1], other, assume_unique=True)))
+                total.append(len(last[1]) + len(other) - shared[-1])
+            counts = [pa.array(x, pa.int64()) for x in (shared, total)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *counts], names=["a", "b", "shared", "total"])
 
     first, second = (texts.withColumnsRenamed({"node": side, "packed": f"text_{side}"}) for side in "ab")
     met = pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b")
-    return met.mapInArrow(confirm, "a long, b long")
+    return met.mapInArrow(compare, "a long, b long, shared long, total long")
 
 
 def _packed_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -181,23 +186,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     nodes = checkpointed(
         signed.where("node is not null")
         .groupBy("node")
-        .agg(F.min(F.struct("doc_id", "text_hash", "pairs")).alias("of"), F.min("doc_id").alias("least_id"))
+        .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "pairs")).alias("of"), F.min("doc_id").alias("least_id"))
         .select("node", "of.*", "least_id")
     )
+    linked = F.col("shared") * 100 >= F.col("total") * percent
+
     rows = _table_rows(nodes.select("node", "pairs"))
     groups = checkpointed(rows.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "a"))
-    met = rows.join(groups, "key")
-    stars = checkpointed(met.groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a")))
+    # The smallest node that each node meets in any table, often itself.
+    stars = checkpointed(rows.join(groups, "key").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a")))
     # Only nodes that meet others need their texts compared.
-    active = nodes.join(stars.select(F.col("b").alias("node")), "node")
+    active = nodes.join(stars.withColumnsRenamed({"b": "node", "a": "centre"}), "node")
     texts = checkpointed(_packed_texts(docs, active.select("node", "doc_id", "text_hash")))
-    links = checkpointed(_confirmed(stars.where("a != b").select("a", "b"), texts, size, percent))
+    compared = checkpointed(_compared(stars.where("a != b").select("a", "b"), texts, size))
+    links = compared.where(linked).select("a", "b")
     found = components(links)
 
-    now = active.join(found, "node", "left").select("node", "pairs", F.coalesce("component", "node").alias("component"))
-    tried = stars.select("a", "b")
-    more = _confirmed(_close_pairs(_table_rows(now)).join(tried, ["a", "b"], "left_anti"), texts, size, percent)
-    found = components(links.unionByName(checkpointed(more)))
+    distances = compared.select(F.col("b").alias("node"), (1 - F.col("shared") / F.col("total")).alias("distance"))
+    now = active.join(found, "node", "left").join(distances, "node", "left").select(
+        "node", "pairs", "n_shingles", "centre",
+        F.coalesce("component", "node").alias("component"), F.coalesce("distance", F.lit(0.0)).alias("distance"),
+    )
+    more = _close_pairs(_table_rows(now), percent).join(stars, ["a", "b"], "left_anti")
+    found = components(links.unionByName(checkpointed(_compared(more, texts, size).where(linked).select("a", "b"))))
 
     placed = nodes.join(found, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("component"))
     names = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
