@@ -28,7 +28,9 @@ from basketlens.llm.rows import batches_of, packed_texts
 from basketlens.operators.ordering import checkpointed
 
 COLLECTION = 8
-NEIGHBOURS = 8
+# Neighbours compared in the rounds after the first.  The short round joins most
+# of what is left, so the long one meets few pairs of different components.
+NEIGHBOURS = (1, 8)
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, 4 * COLLECTION, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -90,8 +92,8 @@ def _table_rows(nodes: DataFrame) -> DataFrame:
     return rows.withColumn("key", F.xxhash64("table", first, second)).withColumn("near", near)
 
 
-def _close_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in different components among ``NEIGHBOURS`` neighbours of a table's group.
+def _close_pairs(rows: DataFrame, percent: int, neighbours: int) -> DataFrame:
+    """Pairs of nodes in different components among ``neighbours`` neighbours of a table's group.
 
     Rows are range-partitioned by key and order, which splits large groups,
     and compared with the rows before them as whole arrays.  Pairs that cannot
@@ -108,7 +110,7 @@ def _close_pairs(rows: DataFrame, percent: int) -> DataFrame:
             columns = [np.concatenate(x) for x in zip(tail, own)] if tail else own
             key, node, component, size, centre, distance = columns
             found = []
-            for step in range(1, NEIGHBOURS + 1):
+            for step in range(1, neighbours + 1):
                 b = np.arange(max(step, held), len(key))
                 a = b - step
                 near = (key[a] == key[b]) & (component[a] != component[b])
@@ -117,7 +119,7 @@ def _close_pairs(rows: DataFrame, percent: int) -> DataFrame:
                 found.append(np.column_stack([node[a[near]], node[b[near]]]))
             pair = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1])], names=["a", "b"])
-            tail = [x[-NEIGHBOURS:] for x in columns]
+            tail = [x[-neighbours:] for x in columns]
 
     order = ["key", "near", "node"]
     ordered = rows.select(*order, "component", "n_shingles", "centre", "distance").repartitionByRange(*order)
@@ -203,12 +205,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     found = components(links)
 
     distances = compared.select(F.col("b").alias("node"), (1 - F.col("shared") / F.col("total")).alias("distance"))
-    now = active.join(found, "node", "left").join(distances, "node", "left").select(
-        "node", "pairs", "n_shingles", "centre",
-        F.coalesce("component", "node").alias("component"), F.coalesce("distance", F.lit(0.0)).alias("distance"),
-    )
-    more = _close_pairs(_table_rows(now), percent).join(stars, ["a", "b"], "left_anti")
-    found = components(links.unionByName(checkpointed(_compared(more, texts, size).where(linked).select("a", "b"))))
+    placed = checkpointed(active.join(distances, "node", "left").withColumn("distance", F.coalesce("distance", F.lit(0.0))))
+    tried = stars
+    for neighbours in NEIGHBOURS:
+        now = placed.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        more = _close_pairs(_table_rows(now), percent, neighbours).join(tried, ["a", "b"], "left_anti")
+        compared = checkpointed(_compared(more, texts, size))
+        tried = tried.unionByName(compared.select("a", "b"))
+        links = links.unionByName(compared.where(linked).select("a", "b"))
+        found = components(links)
 
     placed = nodes.join(found, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("component"))
     names = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
