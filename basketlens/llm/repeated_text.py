@@ -16,7 +16,6 @@ group, so the groups left at the end are exactly the repeated windows:
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +31,7 @@ from basketlens.operators.ordering import checkpointed
 
 CORE = 32
 # Larger groups of differing spans are compared through a shuffle.
-GROUP_SPANS = 2_000
+GROUP_SPANS = 50_000
 RUN = "struct<first:long,end:long>"
 _POSITION = np.uint64(0xFFFFFFFF)
 
@@ -135,21 +134,25 @@ def _repeats_in_small_groups(spans: DataFrame, length: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(core: int, group: dict[int, bytes]) -> Iterator[tuple]:
-            windows = {span: [text[i : i + length] for i in range(len(text) - length + 1)] for span, text in group.items()}
-            counts = Counter(w for own in windows.values() for w in own)
-            for span, own in windows.items():
-                if at := [i for i, w in enumerate(own) if counts[w] > 1]:
-                    yield core, span, _joined_runs(at)
+            # Windows as digests: a group's memory is little more than its spans.
+            windows = (xxhash.xxh3_64_intdigest(t[i : i + length]) for t in group.values() for i in range(len(t) - length + 1))
+            _, kind, counts = np.unique(np.fromiter(windows, np.uint64), return_inverse=True, return_counts=True)
+            repeated, start = counts[kind] > 1, 0
+            for span, text in group.items():
+                end = start + len(text) - length + 1
+                if (at := np.flatnonzero(repeated[start:end])).size:
+                    yield core, span, _joined_runs(at.tolist())
+                start = end
 
         def rows() -> Iterator[tuple]:
             core, group = None, {}
             for batch in batches:
                 for new, span, text in zip(*(c.to_pylist() for c in batch.columns)):
                     if new != core:
-                        yield from found(core, group)
+                        yield from found(core, group) if group else ()
                         core, group = new, {}
                     group[span] = text
-            yield from found(core, group)
+            yield from found(core, group) if group else ()
 
         yield from batches_of(rows(), schema)
 
@@ -177,12 +180,14 @@ def _repeats_in_large_groups(spans: DataFrame, length: int) -> DataFrame:
     return windows.join(repeated, "window").groupBy("core", "span").agg(F.collect_list(run).alias("runs"))
 
 
-def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def find_repeats(docs: DataFrame, length: int = 200, group_spans: int = GROUP_SPANS) -> DataFrame:
     """The repeated windows of each document that has any.
 
     Returns ``doc_id``, ``text_hash`` (which together name a row of ``docs``)
     and ``repeats``: for each run of windows its first position and the
-    repeated windows in it, relative to that.
+    repeated windows in it, relative to that.  Groups of more than
+    ``group_spans`` differing spans are compared through a shuffle; the result
+    is the same.
     """
     runs = _runs(docs, length)
     cores = checkpointed(runs.groupBy("core").count().where("count > 1").select("core"))
@@ -195,8 +200,8 @@ def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("last") - F.col("first") + 1).cast("long").alias("end")))
     covers = (
         spans.where("copies > 1").select("core", "span", whole.alias("runs"))
-        .unionByName(_repeats_in_small_groups(texts.where(F.col("n") <= GROUP_SPANS), length))
-        .unionByName(_repeats_in_large_groups(texts.where(F.col("n") > GROUP_SPANS), length))
+        .unionByName(_repeats_in_small_groups(texts.where(F.col("n") <= group_spans), length))
+        .unionByName(_repeats_in_large_groups(texts.where(F.col("n") > group_spans), length))
     )
     found = left.join(checkpointed(covers), ["core", "span"])
     return found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "runs")).alias("repeats"))
