@@ -136,7 +136,7 @@ class Segment:
             low = states < LOW
             taken = np.cumsum(low, axis=1)
             source = (at[:, None] + taken - 1)[low]
-            states[low] = (states[low] << WORD) | self.stream[source]
+            states[low] = (states[low] << WORD) | self.stream.take(source, mode="clip")
             at += taken[:, -1]
         ids = out.transpose(1, 0, 2).reshape(-1)[: self.tokens - first * BLOCK]
         for i, checksum in enumerate(self.arrays["checksums"][first:end].tolist()):
