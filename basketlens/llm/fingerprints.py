@@ -35,13 +35,15 @@ _CHECK = np.uint64(0xD6E8FEB86659FD93)
 
 
 def paragraph_digests(text: bytes) -> np.ndarray:
-    """A digest for each paragraph; repeated ones differ by how often they came before."""
+    """A distinct digest for each paragraph; repeated ones are told apart by how often they came before."""
     seen: defaultdict[bytes, int] = defaultdict(int)
     out = []
     for part in _PARAGRAPH.findall(text):
-        out.append(xxhash.xxh3_64_intdigest(part, seen[part]))
+        before = seen[part]
+        out.append(xxhash.xxh3_64_intdigest(part + b"\0%d" % before if before else part))
         seen[part] += 1
-    return np.array(out, np.uint64)
+    # A digest that came twice would cancel itself out and never be peeled.
+    return np.unique(np.array(out, np.uint64))
 
 
 def _places(keys: np.ndarray, cells: int) -> np.ndarray:

@@ -128,6 +128,8 @@ def test_fingerprints_list_differing_paragraphs(docs, no_docs, texts) -> None:
     x, y = (fingerprints.paragraph_digests("\n".join(t).encode()) for t in (a, b))
     assert fingerprints.differing(x, y) == (set(x.tolist()) - set(y.tolist()), set(y.tolist()) - set(x.tolist()))
     assert fingerprints.likeness(x, x) == 1 and fingerprints.likeness(x[:0], x[:0]) == 1 and fingerprints.likeness(x, x[:0]) == 0
+    short = fingerprints.paragraph_digests(b"a. b. a. c. \n" * 50)  # made up of very short paragraphs
+    assert len(set(short.tolist())) == len(short) and fingerprints.likeness(short, x) == 0
     order = sorted(texts, key=lambda t: (t[0] is not None, t[0] or 0, t[1] or ""))
     want = []
     for i, (doc_id, text, *_) in enumerate(order):
