@@ -93,25 +93,31 @@ def peel(cells: np.ndarray) -> tuple[set[int], set[int]] | None:
     return None if cells["count"].any() or cells["keys"].any() else sides
 
 
-def differing(a: np.ndarray, b: np.ndarray, cells: int = CELLS) -> tuple[set[int], set[int]]:
-    """Paragraph digests only in ``a`` and only in ``b``, with as many cells as it takes."""
-    while True:
-        found = peel(subtract(sketch(a, cells), sketch(b, cells)))
-        if found is not None:
-            return found
-        cells *= 4
+def differing(a: np.ndarray, b: np.ndarray, small: np.ndarray | None = None) -> tuple[set[int], set[int]]:
+    """Paragraph digests only in ``a`` and only in ``b``.
+
+    ``small`` is the difference of their smallest sketches, if known.  When
+    that is too small, the next one has room for all paragraphs of both, and
+    further ones double.
+    """
+    found = peel(subtract(sketch(a), sketch(b)) if small is None else small)
+    part = (len(a) + len(b)) // 2 + CELLS
+    while found is None:
+        found = peel(subtract(sketch(a, HASHES * part), sketch(b, HASHES * part)))
+        part *= 2
+    return found
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
+def likeness(a: np.ndarray, b: np.ndarray, small: np.ndarray | None = None) -> float:
     """Shared paragraphs over all paragraphs of both documents; 1 for two empty ones."""
-    only = sum(map(len, differing(a, b)))
+    only = sum(map(len, differing(a, b, small)))
     total = len(a) + len(b)
     return (total - only) / (total + only) if total else 1.0
 
 
-def fingerprint(keys: np.ndarray) -> str:
-    """The smallest sketch as text."""
-    return base64.b64encode(sketch(keys).tobytes()).decode()
+def fingerprint(cells: np.ndarray) -> str:
+    """A sketch as text."""
+    return base64.b64encode(cells.tobytes()).decode()
 
 
 def with_next(docs: DataFrame, slices: int | None = None) -> DataFrame:
@@ -153,8 +159,8 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, tuple
 
     def rows() -> Iterator[tuple[int | None, str, bool]]:
         for batch in batches:
-            for doc_id, text, border in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "border"))):
-                yield doc_id, text or "", border
+            for doc_id, text, border in zip(*batch.columns):
+                yield doc_id.as_py(), text.as_py() or "", border.as_py()
 
     for one, following in pairwise(rows()):
         if one[2]:
@@ -180,15 +186,22 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
-            coming: tuple[str, np.ndarray] | None = None
+            def sketched(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+                keys = paragraph_digests(text)
+                return keys, sketch(keys)
+
+            coming: tuple[str, tuple] | None = None
             for (doc_id, text), (_, following) in neighbours(batches):
-                keys = coming[1] if coming and coming[0] == text else paragraph_digests(text.encode())
+                keys, cells = coming[1] if coming and coming[0] == text else sketched(text.encode())
                 half = len(text) // 2
                 edited = (text[: len(text) - half] + following[:half]).encode()
-                coming = following, paragraph_digests(following.encode())
-                changed = paragraph_digests(edited)
-                yield (doc_id, len(text), hashlib.sha256(edited).hexdigest(), fingerprint(keys), fingerprint(changed),
-                       likeness(keys, changed), likeness(keys, coming[1]))
+                changed, changed_cells = sketched(edited)
+                coming = following, sketched(following.encode())
+                yield (
+                    doc_id, len(text), hashlib.sha256(edited).hexdigest(), fingerprint(cells), fingerprint(changed_cells),
+                    likeness(keys, changed, subtract(cells, changed_cells)),
+                    likeness(keys, coming[1][0], subtract(cells, coming[1][1])),
+                )
 
         yield from batches_of(rows(), schema)
 
