@@ -14,11 +14,6 @@ all rows, sends that whole order to one task.  ``with_running`` avoids both:
    bound of twice the slice count, and added back.
 
 The results are exact; split points only affect balance.
-
-Tables whose measured row count is at most ``SINGLE_TASK_ROWS`` (Spark conf
-``basketlens.ordering.singleTaskRows``) skip the slicing: one ordinary
-window over at most that many rows is cheaper than the slicing passes, and
-the count is a proven bound on what one task holds.
 """
 
 from __future__ import annotations
@@ -32,9 +27,6 @@ from pyspark.sql import functions as F
 from basketlens.session import checkpoint_root
 
 
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for the several branches that read it.
 
@@ -44,13 +36,7 @@ def materialize(df: DataFrame) -> DataFrame:
     not a deterministic function of the input.  ``spark.catalog.clearCache()``
     releases them once the results are written.
     """
-    kept, _ = _materialize_counted(df)
-    return kept
-
-
-def _materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept, kept.count()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -60,12 +46,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _fits_one_task(df: DataFrame, rows: int) -> bool:
-    """True when ``rows``, the measured size of ``df``, is within the single-task bound."""
-    limit = int(df.sparkSession.conf.get("basketlens.ordering.singleTaskRows", str(SINGLE_TASK_ROWS)))
-    return rows <= limit
-
-
 def _slices(df: DataFrame, slices: int | None) -> int:
     if slices:
         return slices
@@ -99,14 +79,6 @@ def with_running(
     """
     sums = dict(sums or {})
     by = list(by)
-    df, rows = _materialize_counted(df)
-    if _fits_one_task(df, rows):
-        w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(*order_by)
-        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = df.withColumn(position, F.row_number().over(w).cast("long"))
-        for name, expr in sums.items():
-            out = out.withColumn(name, F.sum(expr).over(upto))
-        return out
     n = _slices(df, slices)
     tmp = {name: f"_v_{i}" for i, name in enumerate(sums)}
     base = df
@@ -188,9 +160,6 @@ def with_previous(
     slice) and broadcast.
     """
     by = list(by)
-    df, rows = _materialize_counted(df)
-    if _fits_one_task(df, rows):
-        return df.withColumn(name, F.lag(order_col).over(Window.partitionBy(*by).orderBy(order_col)))
     n = _slices(df, slices)
     ranged = _sliced(df, n, [F.col(c).asc() for c in by] + [F.col(order_col).asc()])
     w = Window.partitionBy("_slice", *by).orderBy(order_col)

@@ -146,6 +146,8 @@ def model_clv_table(tx: DataFrame, horizon: float = clv.HORIZON_DAYS,
         gg = pm.fit_gamma_gamma(repeat, penalizer)
     except (ValueError, ArithmeticError) as err:
         return None, f"fit failed: {err}"
+    if not (bg.converged and gg.converged):
+        return None, "fit failed: the optimiser did not converge"
     values = list(bg.params.values()) + list(gg.params.values()) + [bg.objective, gg.objective]
     if not all(math.isfinite(v) for v in values):
         return None, "fit failed: non-finite parameters"

@@ -35,8 +35,9 @@ HEADER_COLUMNS = {
 # commas.  Written as an unrolled loop with possessive quantifiers so that
 # long fields do not recurse once per character in the regex engine.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
-_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
-_FIELDS = rf"(?:^|,)({_FIELD})"
+_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# Fields of a line with a comma put in front, so that an empty first field counts.
+_FIELDS = rf",({_FIELD})"
 
 QUARANTINE_REASONS = ["malformed_quotes", "field_count", "bad_quantity", "bad_date", "bad_price", "bad_customer_id"]
 
@@ -48,20 +49,20 @@ def parse_csv_lines(raw: DataFrame) -> DataFrame:
     ``file_name``, ``line_no``, the cleaned ``text``, the typed line columns
     and ``reason`` (NULL for a valid line).
     """
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), "^﻿", "")
+    text = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), "^﻿", "")
     lines = raw.select("file_name", "line_no", "line", text.alias("text")).where(
         (F.trim(F.col("text")) != "") & (F.col("text") != CSV_HEADER)
     )
     well_formed = F.col("text").rlike(_LINE)
-    fields = F.when(well_formed, F.regexp_extract_all(F.col("text"), F.lit(_FIELDS), 1))
+    fields = F.when(well_formed, F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_FIELDS), 1))
     # Quoted fields lose their outer quotes and have doubled quotes undone.
     def unquote(v: Column) -> Column:
-        return F.when(v.startswith('"'), F.regexp_replace(F.regexp_replace(v, '^"|"$', ""), '""', '"')).otherwise(v)
+        return F.when(v.startswith('"'), F.regexp_replace(F.regexp_replace(v, r'^"|"\z', ""), '""', '"')).otherwise(v)
 
     parsed = lines.withColumn("_f", F.transform(fields, unquote))
     f = [F.col("_f")[i] for i in range(8)]
-    qty_ok = f[3].rlike(r"^-?[0-9]+$") & F.expr("try_cast(_f[3] AS INT)").isNotNull()
-    date_ok = f[4].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    qty_ok = f[3].rlike(r"^-?[0-9]+\z") & F.expr("try_cast(_f[3] AS INT)").isNotNull()
+    date_ok = f[4].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z")
     ts = F.try_make_timestamp_ntz(
         F.substring(f[4], 1, 4).cast("int"),
         F.substring(f[4], 6, 2).cast("int"),
@@ -70,9 +71,9 @@ def parse_csv_lines(raw: DataFrame) -> DataFrame:
         F.substring(f[4], 15, 2).cast("int"),
         F.substring(f[4], 18, 2).cast("decimal(8,6)"),
     )
-    price_ok = f[5].rlike(r"^-?[0-9]+(\.[0-9]{1,4})?$") & F.expr("try_cast(_f[5] AS DECIMAL(18,4))").isNotNull()
-    cust_digits = F.regexp_extract(f[6], r"^([0-9]+)(\.0+)?$", 1)
-    cust_ok = (f[6] == "") | (f[6].rlike(r"^[0-9]+(\.0+)?$") & F.expr("try_cast(regexp_extract(_f[6], '^([0-9]+)', 1) AS BIGINT)").isNotNull())
+    price_ok = f[5].rlike(r"^-?[0-9]+(\.[0-9]{1,4})?\z") & F.expr("try_cast(_f[5] AS DECIMAL(18,4))").isNotNull()
+    cust_digits = F.regexp_extract(f[6], r"^([0-9]+)(\.0+)?\z", 1)
+    cust_ok = (f[6] == "") | (f[6].rlike(r"^[0-9]+(\.0+)?\z") & F.expr("try_cast(regexp_extract(_f[6], '^([0-9]+)', 1) AS BIGINT)").isNotNull())
     reason = (
         F.when(~well_formed, "malformed_quotes")
         .when(F.size("_f") != 8, "field_count")
@@ -121,11 +122,10 @@ def read_transactions(spark: SparkSession, path: str, columns: dict[str, str] |
     out = []
     types = {f.name: f.dataType for f in LINE_SCHEMA.fields}
     for src, dst in mapping.items():
-        col = F.col(f"`{src}`")
         if dst == "customer_id":
             out.append(F.expr(f"try_cast(try_cast(`{src}` AS DECIMAL(38,4)) AS BIGINT)").alias(dst))
         elif dst == "invoice_ts":
-            out.append(F.to_timestamp_ntz(col).alias(dst))
+            out.append(F.expr(f"try_cast(`{src}` AS TIMESTAMP_NTZ)").alias(dst))
         else:
             out.append(F.expr(f"try_cast(`{src}` AS {types[dst].simpleString()})").alias(dst))
     return df.select(*out).select(*LINE_COLUMNS)

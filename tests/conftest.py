@@ -29,16 +29,9 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    # Set BASKETLENS_SINGLE_TASK_ROWS=0 to run every ordering through the
-    # sliced path that large tables take.
-    if os.environ.get("BASKETLENS_SINGLE_TASK_ROWS"):
-        builder = builder.config("basketlens.ordering.singleTaskRows", os.environ["BASKETLENS_SINGLE_TASK_ROWS"])
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="basketlens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="basketlens-tests-"))
     yield session
     session.stop()
 

@@ -129,6 +129,19 @@ def test_odd_lines(spark):
                        11: "malformed_quotes", 12: "field_count", 13: "field_count", 15: "bad_quantity"}
 
 
+def test_lines_at_the_edge_of_the_rules(spark, scratch):
+    # Made-up extract lines with the rows they must give, written by hand.
+    lines = [",A,x,1,2023-01-02 10:10:59,1.00,1.0,UK", "2,B,x,1,2023-01-02 10:10:60,1.00,1.0,UK", "3,C,x,1,2023-01-02 10:10:10,1.00,1.0,UK\r\r"]
+    raw = spark.createDataFrame([("f.csv", i, x) for i, x in enumerate(lines)], "file_name string, line_no long, line string")
+    rows = {r["line_no"]: r for r in csv_extracts.parse_csv_lines(raw).collect()}
+    assert (rows[0]["reason"], rows[0]["invoice"], rows[0]["stock_code"]) == (None, "", "A")
+    assert rows[0]["invoice_ts"] == dt.datetime(2023, 1, 2, 10, 10, 59)
+    assert (rows[1]["reason"], rows[2]["reason"], rows[2]["country"]) == ("bad_date", None, "UK\r")
+    spark.createDataFrame([(HEADER,), ("1,A,x,1,N/A,1.00,1.0,UK",)], "value string").coalesce(1).write.text(scratch + "/csv")
+    (row,) = csv_extracts.read_transactions(spark, scratch + "/csv").collect()
+    assert (row["invoice"], row["invoice_ts"], row["customer_id"]) == ("1", None, 1)
+
+
 def test_quarantine_summary_totals(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.01")
     rows = ingest.csv_quarantine_summary(spark, folder, out=scratch).collect()

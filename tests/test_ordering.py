@@ -1,5 +1,5 @@
 """Positions, running sums, previous values and exact quantiles against a
-brute force, on both the single-task and the sliced paths."""
+brute force."""
 
 from __future__ import annotations
 
@@ -13,14 +13,6 @@ from basketlens.operators.ordering import value_counts_running, with_previous, w
 from basketlens.operators.quantiles import exact_percentiles, quartile_cuts, quartile_score
 
 
-@pytest.fixture(params=["single", "sliced"])
-def path(request, spark):
-    key = "basketlens.ordering.singleTaskRows"
-    spark.conf.set(key, "1000000" if request.param == "single" else "0")
-    yield request.param
-    spark.conf.unset(key)
-
-
 def _rows(n=3000, seed=5):
     rng = random.Random(seed)
     out = []
@@ -31,7 +23,7 @@ def _rows(n=3000, seed=5):
     return out
 
 
-def test_with_running(spark, path):
+def test_with_running(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, g long, v double, t long")
     got = with_running(df, [F.col("v").desc(), F.col("id").asc()], by=["g"], sums={"cum": F.col("v")},
@@ -49,7 +41,7 @@ def test_with_running(spark, path):
         assert r["cum"] == pytest.approx(want[r["id"]][1])
 
 
-def test_global_running(spark, path):
+def test_global_running(spark):
     rows = _rows(seed=9)
     df = spark.createDataFrame(rows, "id long, g long, v double, t long")
     got = {r["id"]: r["position"] for r in with_running(df, [F.col("t").asc(), F.col("id").asc()]).collect()}
@@ -57,7 +49,7 @@ def test_global_running(spark, path):
     assert got == {r[0]: i + 1 for i, r in enumerate(order)}
 
 
-def test_with_previous(spark, path):
+def test_with_previous(spark):
     rows = _rows(seed=3)
     df = spark.createDataFrame(rows, "id long, g long, v double, t long").dropDuplicates(["g", "t"])
     data = df.collect()
@@ -68,7 +60,7 @@ def test_with_previous(spark, path):
             assert got[(g, t)] == (ts[i - 1] if i else None)
 
 
-def test_value_counts_and_quantiles(spark, path):
+def test_value_counts_and_quantiles(spark):
     rows = _rows(seed=4)
     df = spark.createDataFrame(rows, "id long, g long, v double, t long")
     vals = [r[2] for r in rows]
