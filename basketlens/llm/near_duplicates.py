@@ -15,7 +15,7 @@ the order of a further MinHash.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,12 @@ from basketlens.llm.rows import batches_of, packed_texts
 from basketlens.operators.ordering import checkpointed
 
 COLLECTION = 8
-# Neighbours compared in the rounds after the first.  The short round joins most
-# of what is left, so the long one meets few pairs of different components.
-NEIGHBOURS = (1, 8)
+TABLES = range(COLLECTION * COLLECTION)
+# Tables and neighbours of the rounds after the first.  The short round takes
+# tables that share no MinHash pair and joins most of what is left at few
+# comparisons, so the long one, over all tables, meets few pairs of different
+# components.
+ROUNDS = ((TABLES[:: COLLECTION + 1], 1), (TABLES, 8))
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, 4 * COLLECTION, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -82,10 +85,9 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id long, text_hash long, node long, n_shingles long, pairs array<long>")
 
 
-def _table_rows(nodes: DataFrame) -> DataFrame:
+def _table_rows(nodes: DataFrame, tables: Sequence[int] = TABLES) -> DataFrame:
     """One row per node and table, with the table's key."""
-    tables = F.explode(F.sequence(F.lit(0), F.lit(COLLECTION * COLLECTION - 1)))
-    rows = nodes.withColumn("table", tables)
+    rows = nodes.withColumn("table", F.explode(F.lit(list(tables))))
     first = F.element_at("pairs", F.floor(F.col("table") / COLLECTION).cast("int") + 1)
     second = F.element_at("pairs", F.col("table") % COLLECTION + COLLECTION + 1)
     near = F.element_at("pairs", (F.col("table") + 1) % COLLECTION + COLLECTION + 1)
@@ -207,9 +209,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     distances = compared.select(F.col("b").alias("node"), (1 - F.col("shared") / F.col("total")).alias("distance"))
     placed = checkpointed(active.join(distances, "node", "left").withColumn("distance", F.coalesce("distance", F.lit(0.0))))
     tried = stars
-    for neighbours in NEIGHBOURS:
+    for tables, neighbours in ROUNDS:
         now = placed.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        more = _close_pairs(_table_rows(now), percent, neighbours).join(tried, ["a", "b"], "left_anti")
+        more = _close_pairs(_table_rows(now, tables), percent, neighbours).join(tried, ["a", "b"], "left_anti")
         compared = checkpointed(_compared(more, texts, size))
         tried = tried.unionByName(compared.select("a", "b"))
         links = links.unionByName(compared.where(linked).select("a", "b"))
