@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 from basketlens.functions.rules import segment_of
 
 
-def _rank_estimate(grid: list[float], probs: list[float], n: int, region) -> float:
+def _rank_estimate(grid: list[float], distinct: list[float], probs: list[float], n: int, region) -> float:
     """Average percent rank estimated for a value in ``region``.
 
-    ``region`` is ("eq", j) for the j-th distinct grid value, ("lt", j) for
+    ``distinct`` holds the distinct values of ``grid`` in order.  ``region`` is ("eq", j) for the j-th distinct grid value, ("lt", j) for
     values strictly between distinct values j - 1 and j (j = 0: below all,
     j = len: above all).
     """
-    distinct = sorted(set(grid))
     kind, j = region
     if kind == "eq":
         below_max = distinct[j - 1] if j > 0 else None
@@ -63,11 +62,12 @@ def sketch_cuts(grid: list[float], probs: list[float], n: int) -> list[tuple[flo
         regions.append((("lt", j), (d, False)))
         regions.append((("eq", j), (d, True)))
     regions.append((("lt", len(distinct)), (None, True)))
+    ranks = [(_rank_estimate(grid, distinct, probs, n, region), cut) for region, cut in regions]
     cuts = []
     for k in (1, 2, 3):
         best = (float("-inf"), False)
-        for region, cut in regions:
-            if _rank_estimate(grid, probs, n, region) <= k / 4.0 + 1e-12:
+        for rank, cut in ranks:
+            if rank <= k / 4.0 + 1e-12:
                 best = cut
         cuts.append(best)
     return cuts

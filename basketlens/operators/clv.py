@@ -53,8 +53,14 @@ def quantile_tiers(df: DataFrame, column: str = "predicted_clv", cuts: Sequence[
 
 
 def run_rate_clv(tx: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Run-rate lifetime value per customer (see ``run_rate_values``) with value tiers."""
+    # The tier edges and the final rows both read the customer table.
+    return quantile_tiers(materialize(run_rate_values(tx, horizon))).select(*RUN_RATE_COLUMNS)
+
+
+def run_rate_values(tx: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Simple lifetime value per customer: revenue over tenure, projected
-    ``horizon`` days, with value tiers.
+    ``horizon`` days.
 
     Tenure is whole days from the first purchase to the latest timestamp
     plus one day, at least 1.  One aggregation by customer; the reference
@@ -79,9 +85,7 @@ def run_rate_clv(tx: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     )
     base = base.withColumn("daily_rate", F.col("total_revenue") / F.col("tenure_days"))
     base = base.withColumn("predicted_clv", round_half_even(F.col("daily_rate") * horizon))
-    base = base.withColumn("historical_clv", round_half_even("total_revenue"))
-    # The tier edges and the final rows both read the customer table.
-    return quantile_tiers(materialize(base)).select(*RUN_RATE_COLUMNS)
+    return base.withColumn("historical_clv", round_half_even("total_revenue"))
 
 
 def purchase_summary(tx: DataFrame) -> DataFrame:

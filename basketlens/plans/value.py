@@ -85,7 +85,7 @@ def cohort_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_clv_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Run-rate value tiers from approximate percentile edges."""
-    base = run_rate_table(spark, folder).select("customer_id", "predicted_clv")
+    base = materialize(clv.run_rate_values(clean_lines(spark, folder)).select("customer_id", "predicted_clv"))
     return clv.approx_tiers(base).select("customer_id", "predicted_clv", "clv_tier")
 
 
