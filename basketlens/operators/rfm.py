@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions import dates
-from basketlens.functions.rules import SEGMENTS, segment_of
+from basketlens.functions.rules import segment_of
 from basketlens.operators.ordering import materialize
 from basketlens.operators.quantiles import attach, quartile_cuts, quartile_score
 
@@ -229,7 +229,8 @@ def monthly_snapshots(tx: DataFrame) -> DataFrame:
         F.sum("_rev").over(upto).alias("_revenue"),
     )
     as_of = cum.groupBy("year_month").agg(dates.add_days(F.max("_last"), 1).alias("_as_of"))
-    return cum.join(as_of, "year_month").select(
+    # One row per calendar month of the history.
+    return cum.join(F.broadcast(as_of), "year_month").select(
         "year_month",
         "customer_id",
         dates.whole_days("_last", "_as_of").cast("long").alias("recency"),
@@ -241,7 +242,8 @@ def monthly_snapshots(tx: DataFrame) -> DataFrame:
 def segment_migration(tx: DataFrame) -> DataFrame:
     """Customers moving between segments from each month's snapshot to the
     previous month with lines ('New' when absent there)."""
-    snaps = monthly_snapshots(tx)
+    # Scores, both sides of the join and the list of months read the snapshots.
+    snaps = materialize(monthly_snapshots(tx))
     segs = rfm_segments(rfm_scores(snaps, by=["year_month"])).select("year_month", "customer_id", "segment")
     months = [r[0] for r in snaps.select("year_month").distinct().orderBy("year_month").collect()]
     pairs = snaps.sparkSession.createDataFrame(list(zip(months[1:], months[:-1])), "year_month string, _prev string")
@@ -252,6 +254,3 @@ def segment_migration(tx: DataFrame) -> DataFrame:
         "year_month", F.coalesce(F.col("from_segment"), F.lit("New")).alias("from_segment"),
         F.col("segment").alias("to_segment"),
     ).agg(F.count(F.lit(1)).alias("customers"))
-
-
-SEGMENT_ORDER = SEGMENTS
