@@ -47,28 +47,34 @@ def _class_totals(scored: DataFrame) -> DataFrame:
     )
 
 
-def roc_curve(scored: DataFrame, score: str = "churn_prob") -> DataFrame:
-    """ROC points on test rows: the origin, then one point per distinct score,
-    highest first, with the rates of rows scoring at least that much."""
-    totals = _class_totals(scored)
-    ranked = _ranked_scores(scored, score).crossJoin(F.broadcast(totals))
-
-    def rate(num: str, den: str):
-        return F.when(F.col(den) > 0, F.col(num) / F.col(den))
+def confusion_curve(scored: DataFrame, score: str = "churn_prob") -> DataFrame:
+    """Confusion counts and rates on test rows at every distinct score.
 
-    points = ranked.select(
-        F.col("point").cast("int").alias("point"),
-        F.col("score").cast("double").alias("threshold"),
-        rate("cum_neg", "_Q").alias("fpr"),
-        rate("cum_pos", "_P").alias("tpr"),
-    )
+    Point 0 predicts no churn; each further point, highest score first,
+    predicts churn for rows scoring at least its threshold.
+    """
+    totals = _class_totals(scored)
     origin = totals.select(
-        F.lit(0).alias("point"),
-        F.lit(None).cast("double").alias("threshold"),
-        F.when(F.col("_Q") > 0, F.lit(0.0)).alias("fpr"),
-        F.when(F.col("_P") > 0, F.lit(0.0)).alias("tpr"),
+        F.lit(0).cast("long").alias("point"), F.lit(None).cast("double").alias("threshold"),
+        F.lit(0).cast("long").alias("tp"), F.lit(0).cast("long").alias("fp"),
+    )
+    ranked = _ranked_scores(scored, score).select(
+        F.col("point").cast("long").alias("point"), F.col("score").cast("double").alias("threshold"),
+        F.col("cum_pos").cast("long").alias("tp"), F.col("cum_neg").cast("long").alias("fp"),
+    )
+    return origin.unionByName(ranked).crossJoin(F.broadcast(totals)).select(
+        "point", "threshold", "tp", "fp",
+        (F.col("_P") - F.col("tp")).alias("fn"),
+        (F.col("_Q") - F.col("fp")).alias("tn"),
+        F.when(F.col("_Q") > 0, F.col("fp") / F.col("_Q")).alias("fpr"),
+        F.when(F.col("_P") > 0, F.col("tp") / F.col("_P")).alias("tpr"),
     )
-    return origin.unionByName(points)
+
+
+def roc_curve(scored: DataFrame, score: str = "churn_prob") -> DataFrame:
+    """ROC points on test rows: the origin, then one point per distinct score,
+    highest first, with the rates of rows scoring at least that much."""
+    return confusion_curve(scored, score).select(F.col("point").cast("int").alias("point"), "threshold", "fpr", "tpr")
 
 
 def roc_auc(scored: DataFrame, score: str = "churn_prob") -> DataFrame:
@@ -170,6 +176,22 @@ def intervention_roi(scored: DataFrame, tx: DataFrame, threshold: float = 0.5, c
     )
 
 
+def contact_return(scored: DataFrame, tx: DataFrame, thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
+                   cost: float = 3.0, save_rate: float = 0.3, score: str = "churn_prob") -> DataFrame:
+    """Return on contacting customers at or above each threshold, over all
+    scored customers and over held-out ones only, which the models never saw."""
+    counts = [
+        threshold_counts(scored.sparkSession, scored, thresholds, score, test_only=held_out)
+        .withColumn("population", F.lit("held_out" if held_out else "all"))
+        for held_out in (False, True)
+    ]
+    joined = counts[0].unionByName(counts[1]).crossJoin(F.broadcast(mean_customer_revenue(tx)))
+    return joined.select(
+        "population", "threshold", "tp", "fp", "fn", "avg_revenue",
+        *_roi(joined, F.lit(float(cost)), F.lit(float(save_rate))),
+    )
+
+
 def scenario_roi_grid(scored: DataFrame, tx: DataFrame, scenarios: DataFrame, score: str = "churn_prob") -> DataFrame:
     """Intervention return for every what-if scenario of threshold, contact
     cost and save rate.  The scenario grid is a fixed lookup (hundreds of

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +135,26 @@ def churn_model_calibration(spark: SparkSession, folder: str, bins: int = 10) ->
     return evaluation.calibration_table(churn_scoring_export(spark, folder), "churn_prob_rf", bins)
 
 
+def churn_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts and ROC points of both trained models on held-out customers, at every score."""
+    scored = churn_scoring_export(spark, folder)
+    curves = [
+        evaluation.confusion_curve(scored, score).select(F.lit(model).alias("model"), "*")
+        for model, score in (("logistic", "churn_prob_lr"), ("forest", "churn_prob_rf"))
+    ]
+    return curves[0].unionByName(curves[1]).select("model", "point", "threshold", "tp", "fp", "fn", "tn", "fpr", "tpr")
+
+
+def retention_contact_return(
+    spark: SparkSession, folder: str, thresholds: Sequence[float] = evaluation.DEFAULT_THRESHOLDS,
+    cost: float = 3.0, save_rate: float = 0.3,
+) -> DataFrame:
+    """Return on contacting likely churners by the trained forest's score."""
+    return evaluation.contact_return(
+        churn_scoring_export(spark, folder), clean_lines(spark, folder), thresholds, cost, save_rate
+    )
+
+
 def backtest_cutoffs(tx: DataFrame, window_days: int = 90, lookback_days: int = 180) -> list[dt.datetime]:
     """Midnight on each first of the month from the first one at least
     ``lookback_days`` after the earliest line, while cutoff + window <= latest line."""
