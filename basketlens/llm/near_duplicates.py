@@ -176,6 +176,20 @@ def components(links: DataFrame) -> DataFrame:
         labels = new.select("node", F.col("new").alias("component"))
 
 
+def _roots(parents: DataFrame) -> DataFrame:
+    """Per ``node`` the last node of its chain of parents (``component``).
+
+    A node's parent is smaller than itself, or itself.  Every round halves
+    the chains; rounds end when none changes.
+    """
+    while True:
+        above = parents.select(F.col("node").alias("component"), F.col("component").alias("above"))
+        new = checkpointed(parents.join(above, "component").select("node", "component", "above"))
+        if new.where("above != component").isEmpty():
+            return parents
+        parents = new.select("node", F.col("above").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union.
 
@@ -203,19 +217,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     active = nodes.join(stars.withColumnsRenamed({"b": "node", "a": "centre"}), "node")
     texts = checkpointed(_packed_texts(docs, active.select("node", "doc_id", "text_hash")))
     compared = checkpointed(_compared(stars.where("a != b").select("a", "b"), texts, size))
-    links = compared.where(linked).select("a", "b")
-    found = components(links)
+    # A node has one link to a smaller node at most: the links are a forest.
+    own = active.select("node").join(compared.where(linked).select(F.col("b").alias("node"), "a"), "node", "left")
+    found = _roots(checkpointed(own.select("node", F.coalesce("a", "node").alias("component"))))
 
     distances = compared.select(F.col("b").alias("node"), (1 - F.col("shared") / F.col("total")).alias("distance"))
     placed = checkpointed(active.join(distances, "node", "left").withColumn("distance", F.coalesce("distance", F.lit(0.0))))
     tried = stars
     for tables, neighbours in ROUNDS:
-        now = placed.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        more = _close_pairs(_table_rows(now, tables), percent, neighbours).join(tried, ["a", "b"], "left_anti")
+        more = _close_pairs(_table_rows(placed.join(found, "node"), tables), percent, neighbours).join(tried, ["a", "b"], "left_anti")
         compared = checkpointed(_compared(more, texts, size))
         tried = tried.unionByName(compared.select("a", "b"))
-        links = links.unionByName(compared.where(linked).select("a", "b"))
-        found = components(links)
+        # Only components are linked from here on, so their graph stays small.
+        first, second = (found.withColumnsRenamed({"node": side, "component": f"component_{side}"}) for side in "ab")
+        links = compared.where(linked).join(first, "a").join(second, "b")
+        joined = components(links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+        joined = joined.select(F.col("component").alias("lower"), F.col("node").alias("component"))
+        found = checkpointed(found.join(joined, "component", "left").select("node", F.coalesce("lower", "component").alias("component")))
 
     placed = nodes.join(found, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("component"))
     names = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
