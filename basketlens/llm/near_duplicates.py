@@ -5,17 +5,18 @@ MinHashes for every hash table, two small collections of MinHash pairs are
 computed, and each of the tables is keyed by one pair of either collection:
 ``COLLECTION`` squared tables from twice ``COLLECTION`` pairs.
 
-Documents that meet in a table are candidates; the full sets decide.  No
-table's group is ever expanded into all its pairs.  First every document is
-compared with the smallest one it meets.  Then, within each table, documents
-still in different components are compared with their nearest neighbours in
-the order of a further MinHash.
+Documents that meet in a table are candidates; the full sets decide.  First
+every document is compared with the smallest one it meets, which joins most
+of what belongs together.  After that, all documents that meet and are still
+in different components are compared, by sketches from which a bound on their
+similarity follows.  Only pairs that the bound leaves possible become rows
+and have their full sets compared.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,10 @@ from basketlens.operators.ordering import checkpointed
 
 COLLECTION = 8
 TABLES = range(COLLECTION * COLLECTION)
-# Tables and neighbours of the rounds after the first.  The short round takes
-# tables that share no MinHash pair and joins most of what is left at few
-# comparisons, so the long one, over all tables, meets few pairs of different
-# components.
-ROUNDS = ((TABLES[:: COLLECTION + 1], 1), (TABLES, 8))
+# Larger groups of a table are compared block against block.
+BLOCK = 1024
+# Widths of sketches in bits: powers of two, at least four times the shingles up to the last.
+WIDTHS = 512, 131_072
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, 4 * COLLECTION, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -67,6 +67,25 @@ def min_hash_pairs(shingles: np.ndarray) -> list[int]:
     return ((pairs[:, 0] * np.uint64(0x9E3779B97F4A7C15)) ^ pairs[:, 1]).view(np.int64).tolist()
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each of a number of bits, whether an odd number of shingles falls on it.
+
+    Two sketches differ in at most as many bits as there are shingles in only
+    one of the sets.  That still holds when halves are laid over each other.
+    """
+    width = min(max(WIDTHS[0], 1 << (4 * len(shingles) - 1).bit_length()), WIDTHS[1])
+    places = (shingles ^ (shingles >> np.uint64(32))) & np.uint64(width - 1)
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=width).astype(np.uint8) & 1).tobytes()
+
+
+def _folded(bits: bytes, n_bytes: int) -> np.ndarray:
+    """A sketch with its halves laid over each other until it has ``n_bytes``."""
+    words = np.frombuffer(bits, np.uint64)
+    while words.nbytes > n_bytes:
+        words = words[: len(words) // 2] ^ words[len(words) // 2 :]
+    return words
+
+
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
     """Per row its set's ``node`` (a digest), size and MinHash pairs, and the text's hash."""
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("node", pa.int64()), ("n_shingles", pa.int64()), ("pairs", pa.list_(pa.int64()))])
@@ -85,48 +104,95 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id long, text_hash long, node long, n_shingles long, pairs array<long>")
 
 
-def _table_rows(nodes: DataFrame, tables: Sequence[int] = TABLES) -> DataFrame:
+def _table_rows(nodes: DataFrame) -> DataFrame:
     """One row per node and table, with the table's key."""
-    rows = nodes.withColumn("table", F.explode(F.lit(list(tables))))
+    rows = nodes.withColumn("table", F.explode(F.lit(list(TABLES))))
     first = F.element_at("pairs", F.floor(F.col("table") / COLLECTION).cast("int") + 1)
     second = F.element_at("pairs", F.col("table") % COLLECTION + COLLECTION + 1)
-    near = F.element_at("pairs", (F.col("table") + 1) % COLLECTION + COLLECTION + 1)
-    return rows.withColumn("key", F.xxhash64("table", first, second)).withColumn("near", near)
+    return rows.withColumn("key", F.xxhash64("table", first, second))
+
+
+def _mixed(rows: DataFrame) -> DataFrame:
+    """``rows`` (``key``, ``node``, ``component``) of groups with several components, and the group's size ``n``."""
+    groups = rows.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n"))
+    return rows.join(groups.where("least != most").select("key", "n"), "key")
 
 
-def _close_pairs(rows: DataFrame, percent: int, neighbours: int) -> DataFrame:
-    """Pairs of nodes in different components among ``neighbours`` neighbours of a table's group.
+def _sketches(texts: DataFrame, size: int) -> DataFrame:
+    """The sketch of each node's set."""
 
-    Rows are range-partitioned by key and order, which splits large groups,
-    and compared with the rows before them as whole arrays.  Pairs that cannot
-    be similar enough are left out: their sizes differ too much, or their
-    distances to the same third node do, as one minus the similarity is a metric.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            made = [sketch(shingle_set(unpack(x), size)) for x in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], names=["node", "sketch"])
+
+    return texts.select("node", "packed").mapInArrow(run, "node long, sketch binary")
+
+
+def _possible_pairs(columns: list[np.ndarray], percent: int, nearest: bool) -> np.ndarray:
+    """Of one part's rows, the pairs of nodes in different components that can be similar enough.
+
+    Pairs cannot be if their distances to the same third node differ too much,
+    as one minus the similarity is a metric, or if their sketches do.
     """
     farthest = 1 - percent / 100 + 1e-9
+    columns = [c[np.argsort(columns[4], kind="stable")] for c in columns]
+    across, block, node, component, size, centre, distance, bits = columns
+    # Rows are in order of size, so what a row can be similar to among the later ones ends here.
+    end = np.searchsorted(size, 100 * size // percent, "right")
+    widths = np.array([len(x) for x in bits])
+    found = [np.empty((0, 3), np.int64)]
+    for width in np.unique(widths):
+        first, last = np.searchsorted(widths, [width, width + 1])
+        folded = np.stack([_folded(x, width) for x in bits[first : end[last - 1]]])
+        for a in range(first, last):
+            b = np.arange(a + 1, end[a])
+            near = (component[b] != component[a]) & (~across[a] | (block[b] != block[a]))
+            b = b[near & ((centre[b] != centre[a]) | (np.abs(distance[b] - distance[a]) <= farthest))]
+            differing = np.bitwise_count(folded[b - first] ^ folded[a - first]).sum(axis=1, dtype=np.int64)
+            close = (100 + percent) * differing <= (100 - percent) * (size[a] + size[b])
+            found.append(np.column_stack([np.full(close.sum(), a), b[close], differing[close]]))
+    a, b, differing = np.concatenate(found).T
+    if nearest:
+        order = np.argsort(differing / (size[a] + size[b]), kind="stable")
+        a, b = a[order], b[order]
+        _, at = np.unique(np.column_stack([component[a], component[b]]), return_index=True)
+        a, b = a[np.unique(at // 2)], b[np.unique(at // 2)]
+    return np.sort(np.column_stack([node[a], node[b]]), axis=1)
+
+
+def _meeting_pairs(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """All pairs of nodes in different components that meet in a table and can be similar enough.
+
+    Groups are cut into blocks, and each pair of blocks is one part that a
+    single task compares.  With ``nearest``, only each component's most
+    similar pair in a part is returned.
+    """
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        held = None
         for batch in batches:
-            own = [c.to_numpy() for c in batch.columns]
-            held = len(tail[0]) if tail else 0
-            columns = [np.concatenate(x) for x in zip(tail, own)] if tail else own
-            key, node, component, size, centre, distance = columns
-            found = []
-            for step in range(1, neighbours + 1):
-                b = np.arange(max(step, held), len(key))
-                a = b - step
-                near = (key[a] == key[b]) & (component[a] != component[b])
-                near &= 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
-                near &= (centre[a] != centre[b]) | (np.abs(distance[a] - distance[b]) <= farthest)
-                found.append(np.column_stack([node[a[near]], node[b[near]]]))
-            pair = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1])], names=["a", "b"])
-            tail = [x[-neighbours:] for x in columns]
-
-    order = ["key", "near", "node"]
-    ordered = rows.select(*order, "component", "n_shingles", "centre", "distance").repartitionByRange(*order)
-    ordered = ordered.sortWithinPartitions(*order).drop("near")
-    return ordered.mapInArrow(pairs, "a long, b long").distinct()
+            own = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            columns = [np.concatenate(x) for x in zip(held, own)] if held else own
+            ends = np.flatnonzero(columns[0][1:] != columns[0][:-1]) + 1
+            for start, end in zip([0, *ends], ends):
+                yield [c[start:end] for c in columns[1:]]
+            held = [c[ends[-1] if len(ends) else 0 :] for c in columns]
+        if held and len(held[0]):
+            yield held[1:]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for part in parts(batches) for pair in _possible_pairs(part, percent, nearest).tolist())
+        yield from batches_of(pairs, schema)
+
+    blocks = F.ceil(F.col("n") / BLOCK)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    part = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("part")
+    across = (F.col("block") != F.col("other")).alias("across")
+    rows = rows.select(part, across, "block", "node", "component", "n_shingles", "centre", "distance", "sketch")
+    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long").distinct()
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
@@ -176,6 +242,18 @@ def components(links: DataFrame) -> DataFrame:
         labels = new.select("node", F.col("new").alias("component"))
 
 
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` (``node``, ``component``) after ``links`` between nodes ``a`` and ``b``.
+
+    Only components are linked, so their graph stays small.
+    """
+    first, second = (found.withColumnsRenamed({"node": side, "component": f"component_{side}"}) for side in "ab")
+    links = links.join(first, "a").join(second, "b")
+    lower = components(links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+    lower = lower.select(F.col("component").alias("lower"), F.col("node").alias("component"))
+    return checkpointed(found.join(lower, "component", "left").select("node", F.coalesce("lower", "component").alias("component")))
+
+
 def _roots(parents: DataFrame) -> DataFrame:
     """Per ``node`` the last node of its chain of parents (``component``).
 
@@ -223,17 +301,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     distances = compared.select(F.col("b").alias("node"), (1 - F.col("shared") / F.col("total")).alias("distance"))
     placed = checkpointed(active.join(distances, "node", "left").withColumn("distance", F.coalesce("distance", F.lit(0.0))))
-    tried = stars
-    for tables, neighbours in ROUNDS:
-        more = _close_pairs(_table_rows(placed.join(found, "node"), tables), percent, neighbours).join(tried, ["a", "b"], "left_anti")
-        compared = checkpointed(_compared(more, texts, size))
-        tried = tried.unionByName(compared.select("a", "b"))
-        # Only components are linked from here on, so their graph stays small.
-        first, second = (found.withColumnsRenamed({"node": side, "component": f"component_{side}"}) for side in "ab")
-        links = compared.where(linked).join(first, "a").join(second, "b")
-        joined = components(links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
-        joined = joined.select(F.col("component").alias("lower"), F.col("node").alias("component"))
-        found = checkpointed(found.join(joined, "component", "left").select("node", F.coalesce("lower", "component").alias("component")))
+    meeting = checkpointed(_mixed(_table_rows(active.select("node", "pairs").join(found, "node")).select("key", "node", "component")))
+    sketches = _sketches(texts.join(meeting.select("node").distinct(), "node", "left_semi"), size)
+    sketched = checkpointed(placed.select("node", "n_shingles", "centre", "distance").join(sketches, "node"))
+    # The most similar pairs join most components that belong together, so few pairs are left for the last round.
+    more = _meeting_pairs(meeting.join(sketched, "node"), percent, nearest=True).join(stars, ["a", "b"], "left_anti")
+    compared = checkpointed(_compared(more, texts, size))
+    found = _joined(found, compared.where(linked))
+    tried = stars.unionByName(compared.select("a", "b"))
+    meeting = _mixed(meeting.select("key", "node").join(found, "node"))
+    more = _meeting_pairs(meeting.join(sketched, "node"), percent, nearest=False).join(tried, ["a", "b"], "left_anti")
+    found = _joined(found, _compared(more, texts, size).where(linked))
 
     placed = nodes.join(found, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("component"))
     names = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))

@@ -279,3 +279,20 @@ def test_near_duplicates_match_all_pairs(docs, no_docs, texts) -> None:
     assert left.columns == docs.columns
     assert left.count() == len({g for g, s in zip(group, sets) if s}) + sum(not s for s in sets)
     assert near_duplicates.near_duplicates(no_docs).count() == 0
+
+
+def test_near_duplicates_within_a_large_template_group(spark, monkeypatch) -> None:
+    monkeypatch.setattr(near_duplicates, "BLOCK", 200)  # so that groups have several blocks
+    # Made-up texts on one template are 0.73 alike; the two of each planted pair are 0.82 alike.
+    template = " ".join(f"t{i}" for i in range(300))
+    rows = []
+    for i in range(1500):
+        shared = i // 2 if i < 300 else i
+        rows.append((i, " ".join([template, *(f"s{shared}x{k}" for k in range(20)), *(f"o{i}x{k}" for k in range(36))])))
+    keys = [near_duplicates.min_hash_pairs(near_duplicates.shingle_set(text.encode(), 1)) for _, text in rows[:300]]
+    half = near_duplicates.COLLECTION
+    meet = [all(any(x == y for x, y in zip(a[part], b[part])) for part in (slice(half), slice(half, None))) for a, b in zip(keys[::2], keys[1::2])]
+    assert sum(meet) >= 0.99 * len(meet)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, 1).collect()}
+    assert got == {i: i - i % 2 if i < 300 and meet[i // 2] else i for i in range(1500)}
