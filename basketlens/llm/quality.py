@@ -3,7 +3,9 @@
 One zstandard dictionary is built from labelled good texts, one from bad
 texts.  A text that compresses better with the good one resembles good
 texts.  A logistic curve turns the difference of the two compressed sizes,
-per byte of text, into the probability that a text is good.
+per byte of text, into the probability that a text is good.  Texts are
+compressed in short blocks, as later parts of a long one would otherwise
+refer to its own start instead of the dictionaries.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from basketlens.llm.rows import as_bytes, with_computed
 
 LEVEL = 3
 PIECE = 2_000
+BLOCK = 1_500
 FOLDS = 4
 # Very short texts differ by much more per byte; beyond this it says no more.
 LARGEST_DIFFERENCE = 0.2
@@ -54,7 +57,8 @@ def _size_difference(good: bytes, bad: bytes):
     ]
 
     def difference(text: bytes) -> float:
-        good_size, bad_size = (len(p.compress(text)) for p in packers)
+        blocks = [text[i : i + BLOCK] for i in range(0, len(text), BLOCK)]
+        good_size, bad_size = (sum(len(p.compress(b)) for b in blocks) for p in packers)
         return min(max((bad_size - good_size) / max(1, len(text)), -LARGEST_DIFFERENCE), LARGEST_DIFFERENCE)
 
     return difference

@@ -240,6 +240,14 @@ def test_quality_on_held_out_texts(spark, no_docs) -> None:
     assert quality.score_quality(no_docs, model).count() == 0
 
 
+def test_quality_of_long_texts_does_not_fade() -> None:
+    rng = random.Random(8)
+    good, bad = prose(rng, 3000).encode(), prose(rng, 3000).upper().encode()
+    score = quality.QualityModel(good, bad, 10.0, 0.0).scorer()
+    short, long = (prose(rng, n).upper().encode() for n in (150, 15_000))
+    assert score(long) < 0.5 and 0.5 - score(long) > 0.8 * (0.5 - score(short))
+
+
 def test_url_rules(spark) -> None:
     rules = url_rules.rule_table(spark, [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block")])
     urls = {
