@@ -93,8 +93,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 1500, longest:
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; NULL is
     unlabelled).  Of each class the ``sample`` labelled ids with the lowest
-    hash are taken, without texts of over ``longest`` characters, which
-    bounds what reaches the driver.  The curve is fitted to texts that the
+    hash are taken, one text each and none of over ``longest`` characters,
+    which bounds what reaches the driver.  The curve is fitted to texts that the
     dictionaries have not seen: each quarter is measured with dictionaries of
     the others.  It is weighted to the classes' shares among all labels.  If a
     class has fewer than two texts, every score is the share of good labels.
@@ -106,7 +106,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 1500, longest:
         part = known.where(F.col("quality") == quality).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
         picked = part if picked is None else picked.unionByName(part)
     texts = docs.select("doc_id", F.col("text")).where(F.length("text").between(1, longest))
-    rows = texts.join(F.broadcast(picked), "doc_id").select("doc_id", "quality", F.col("text").cast("binary")).collect()
+    texts = texts.join(F.broadcast(picked), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    rows = texts.select("doc_id", "quality", F.col("text").cast("binary")).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     texts_of = {q: [bytes(t) for _, quality, t in rows if quality == q] for q in (0, 1)}
     total = sum(counts.values())

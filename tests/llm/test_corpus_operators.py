@@ -248,6 +248,15 @@ def test_quality_of_long_texts_does_not_fade() -> None:
     assert score(long) < 0.5 and 0.5 - score(long) > 0.8 * (0.5 - score(short))
 
 
+def test_quality_trains_on_one_text_of_each_id(spark) -> None:
+    rng = random.Random(9)
+    rows = [(i, prose(rng, 60)) for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    repeated = rows + [(3, "z" + prose(rng, 60)) for _ in range(30)]
+    once, often = (quality.fit_quality(spark.createDataFrame(x, "doc_id long, text string"), labels) for x in (rows, repeated))
+    assert once == often
+
+
 def test_url_rules(spark) -> None:
     rules = url_rules.rule_table(spark, [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block")])
     urls = {
