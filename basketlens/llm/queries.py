@@ -7,15 +7,17 @@ The tables are ``documents`` (doc_id, text), ``pages`` (page_id, url, html),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import (
     chat_repair,
     decontamination,
     fingerprints,
+    lexical_search,
     packing,
     quality,
+    secret_formats,
     token_files,
     url_rules,
     warc,
@@ -110,3 +112,21 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the documents hold secrets, by the fixed rules and by formats learned from what these find."""
+    docs = _documents(spark, folder)
+    found = secret_formats.find_secrets(docs, secret_formats.learn_formats(secret_formats.labelled_credentials(docs)))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("secrets", lambda s: ~s["learned"])
+    counts = [F.size(F.filter(known, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secret_formats.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search_documents(_documents(spark, folder), _table(spark, folder, "benchmark", "item_id", "text"))

@@ -6,10 +6,13 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Parts in which the first rows of a group are merged.
+MERGES = 64
+
 
 def with_computed(
     df: DataFrame,
@@ -61,6 +64,18 @@ def batches_of(rows: Iterator[tuple], schema: pa.Schema, size: int = 4096) -> It
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
+def first_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, rank: str) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered from 1 in a column ``rank``.
+
+    What the tasks leave of a group is merged in ``MERGES`` parts first, so no
+    task gets the rows of all of them.
+    """
+    out = df.withColumn("merged_part", F.pmod(F.spark_partition_id(), F.lit(MERGES)))
+    for keys in ([*by, "merged_part"], by):
+        out = out.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col(rank) <= k)
+    return out.drop("merged_part")
+
+
 def packed_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` replaced by its hash (``text_hash``) and its compressed
     bytes (``packed``), for jobs that must send whole texts through a shuffle."""
