@@ -174,3 +174,47 @@ def with_previous(
     )
     out = local.join(F.broadcast(boundary), ["_slice", *by], "left")
     return out.select(*df.columns, F.coalesce(F.col("_lag"), F.col("_carry")).alias(name))
+
+
+def join_latest(
+    events: DataFrame, history: DataFrame, by: Sequence[str], at: str, name: str, slices: int | None = None
+) -> DataFrame:
+    """Each row of ``events`` with the latest row of ``history`` at or before it.
+
+    Both tables have the group keys ``by`` and the time ``at``.  The columns
+    of the history row come as one struct ``name``, NULL when its group has no
+    row that early; of several at the latest time, the greatest by its other
+    columns is taken.  NULL keys match nothing.
+
+    Both sides are merged in one order of keys and time, which is cut into
+    slices, and the latest history row is carried forward.  So neither a large
+    group nor a long history meets in one task, and no pairs are made.
+    """
+    keys = F.struct(*[F.col(c) for c in by])
+    known = history.dropna(subset=[*by, at])
+    others = [c for c in history.columns if c not in (*by, at)]
+    entry = F.struct(at, *others)
+    event = F.struct(*[F.col(c) for c in events.columns])
+    merged = known.select(keys.alias("_key"), F.col(at).alias("_at"), F.lit(0).alias("_kind"), entry.alias("_entry")).unionByName(
+        events.select(keys.alias("_key"), F.col(at).alias("_at"), F.lit(1).alias("_kind"), event.alias("_event")),
+        allowMissingColumns=True,
+    )
+    order = [F.col("_at"), F.col("_kind")]
+    ranged = _sliced(merged, _slices(events, slices), [F.col("_key"), *order])
+    # Entries rise with the order, so the latest one is the greatest so far.
+    so_far = Window.partitionBy("_slice", "_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_latest", F.max("_entry").over(so_far)).where("_kind = 1")
+    # Only the first group of a slice can have begun in an earlier one, as the last group there.
+    edges = ranged.groupBy("_slice").agg(F.min("_key").alias("_first"), F.max("_key").alias("_last"))
+    lasts = ranged.join(F.broadcast(edges), "_slice").where(F.col("_key") == F.col("_last"))
+    lasts = lasts.groupBy("_slice", "_key").agg(F.max("_entry").alias("_entry"))
+    before = Window.partitionBy("_key").orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
+    carried = (
+        edges.select("_slice", F.col("_first").alias("_key"), F.lit(True).alias("_begins"))
+        .unionByName(lasts, allowMissingColumns=True)
+        .withColumn("_carried", F.max("_entry").over(before))
+        .where("_begins")
+        .select("_slice", "_key", "_carried")
+    )
+    out = local.join(F.broadcast(carried), ["_slice", "_key"], "left")
+    return out.select(*[F.col("_event")[c].alias(c) for c in events.columns], F.coalesce("_latest", "_carried").alias(name))
