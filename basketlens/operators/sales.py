@@ -194,3 +194,20 @@ def approx_invoice_value_quantiles(
         "invoices",
         "value",
     )
+
+
+def sales_cube(tx: DataFrame) -> DataFrame:
+    """Lines, invoices, customers and revenue by month, country and weekday, with all subtotals.
+
+    A dimension that is summed over is NULL; the grand total has three NULLs.
+    Lines are first brought down to one row per invoice, so the eight
+    groupings read no more than that.
+    """
+    dimensions = ["year_month", "country", "day_of_week"]
+    invoices = tx.groupBy(*dimensions, "invoice", "customer_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
+    return invoices.cube(*dimensions).agg(
+        F.sum("lines").alias("lines"),
+        F.count_distinct("invoice").alias("invoices"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+    )

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import sales
+from basketlens.operators import cleaning, sales
 from basketlens.plans.transactions import CLEAN_LINES_SQL, clean_lines
+from basketlens.sources import tables
 
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +57,11 @@ def approx_invoice_value_quantiles(
     return sales.approx_invoice_value_quantiles(clean_lines(spark, folder), probs)
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of all countries by month, country and weekday with every subtotal, to drill down in."""
+    return sales.sales_cube(cleaning.clean_transactions(tables.invoice_lines(spark, folder), country=None))
+
+
 SALES_KPIS_SQL = f"""WITH {CLEAN_LINES_SQL}
 SELECT count(*) AS total_lines, count(DISTINCT customer_id) AS unique_customers,
        CAST(sum(revenue) AS DECIMAL(38,4)) AS total_revenue, count(DISTINCT invoice) AS unique_invoices,
@@ -116,3 +122,11 @@ SELECT cohort, CAST(max(CASE WHEN month_offset = 0 THEN customers END) AS BIGINT
     for k in range(12)
 ) + """
 FROM a WHERE cohort IN (SELECT cohort FROM first) GROUP BY cohort ORDER BY cohort"""
+
+SALES_CUBE_SQL = """SELECT strftime(invoice_ts, '%Y-%m') AS year_month, country, strftime(invoice_ts, '%A') AS day_of_week,
+       count(*) AS lines, count(DISTINCT invoice) AS invoices, count(DISTINCT customer_id) AS customers,
+       CAST(sum(quantity * price) AS DECIMAL(38,4)) AS revenue
+FROM invoice_lines
+WHERE customer_id IS NOT NULL AND NOT starts_with(invoice, 'C')
+  AND quantity > 0 AND quantity <= 1000 AND price > 0 AND price <= 500
+GROUP BY CUBE (strftime(invoice_ts, '%Y-%m'), country, strftime(invoice_ts, '%A'))"""
