@@ -38,8 +38,8 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        # Names of special tokens in a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        # A text that holds one of these is cut there first, so it is encoded whole.
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -66,7 +66,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if _INNER_BLANK.search(text):
+        if _INNER_BLANK.search(text) or any(name in text for name in self.added):
             return self._plain(text)
         first, *words = text.split(" ")
         new = set(words).difference(self.known)

@@ -146,7 +146,6 @@ def test_fingerprints_list_differing_paragraphs(docs, no_docs, texts) -> None:
 def _plain_ids(texts: list[tuple]) -> list[tuple]:
     with open(tokens.tokenizer_file(), encoding="utf-8") as file:
         plain = tokens.Tokenizer.from_str(file.read())
-    plain.encode_special_tokens = True
     return [(t[0], plain.encode(t[1] or "", add_special_tokens=False).ids) for t in texts]
 
 
@@ -164,6 +163,15 @@ def test_words_encode_like_whole_texts() -> None:
         assert encoder.encode(text) == array("I", encoder.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
+@needs_tokenizer
+def test_names_of_special_tokens_become_these() -> None:
+    with open(tokens.tokenizer_file(), encoding="utf-8") as file:
+        encoder = tokens.WordEncoder(file.read())
+    assert array("I", encoder.encode("a <|endoftext|> b")).tolist() == [64, 220, 50256, 275]
+    for text in ("<|endoftext|>", "so<|endoftext|>so", " <|endoftext|><|endoftext|>\n", "x  <|endoftext|>'s"):
+        assert [(1, array("I", encoder.encode(text)).tolist())] == _plain_ids([(1, text)])
+
+
 @needs_tokenizer
 def test_packing_places_every_token_once(docs, no_docs, texts) -> None:
     rows = packing.pack_documents(docs, capacity=64).collect()
@@ -175,6 +183,12 @@ def test_packing_places_every_token_once(docs, no_docs, texts) -> None:
     for doc_id, ids in _plain_ids(texts):
         want[doc_id] += len(ids) + 1
     assert by_doc == want
+    # Of documents with an id of their own, the pieces in order give the ids of the plain library call.
+    pieces = defaultdict(bytes)
+    for r in sorted(rows, key=lambda r: r["start"]):
+        pieces[r["doc_id"]] += r["ids"]
+    times = Counter(t[0] for t in texts)
+    assert all(pieces[i] == array("I", [*ids, 0]).tobytes() for i, ids in _plain_ids(texts) if times[i] == 1)
     sequences = defaultdict(list)
     for r in sorted(rows, key=lambda r: r["offset"]):
         assert r["offset"] == sum(sequences[r["sequence_id"]])
