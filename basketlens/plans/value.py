@@ -157,9 +157,7 @@ def model_clv_table(tx: DataFrame, horizon: float = clv.HORIZON_DAYS,
         pm.expected_purchases(b["r"], b["alpha"], b["a"], b["b"], horizon).alias("predicted_purchases"),
         pm.expected_order_value(g["p"], g["q"], g["v"]).alias("predicted_avg_value"),
     )
-    # The expected spend has no value where p x + q <= 1: such a customer's
-    # own mean spend stands in for it, and everyone else keeps the model's.
-    model = model.withColumn("predicted_avg_value", F.coalesce("predicted_avg_value", F.col("monetary_value").cast("double")))
+    # Where p x + q <= 1 there is no expected spend, and so no value and no tier.
     model = model.withColumn(
         "predicted_clv", round_half_even(F.col("predicted_purchases") * F.col("predicted_avg_value"))
     ).withColumn("historical_clv", F.col("total_revenue").cast("double"))
