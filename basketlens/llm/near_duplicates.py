@@ -113,7 +113,7 @@ def _table_rows(nodes: DataFrame) -> DataFrame:
 
 
 def _mixed(rows: DataFrame) -> DataFrame:
-    """``rows`` (``key``, ``node``, ``component``) of groups with several components, and the group's size ``n``."""
+    """``rows`` (``key``, ``table``, ``node``, ``component``) of groups with several components, and the group's size ``n``."""
     groups = rows.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n"))
     return rows.join(groups.where("least != most").select("key", "n"), "key")
 
@@ -134,11 +134,12 @@ def _possible_pairs(columns: list[np.ndarray], percent: int, nearest: bool) -> n
     """Of one part's rows, the pairs of nodes in different components that can be similar enough.
 
     Pairs cannot be if their distances to the same third node differ too much,
-    as one minus the similarity is a metric, or if their sketches do.
+    as one minus the similarity is a metric, or if their sketches do.  A pair
+    that meets in several tables is returned by the first of them only.
     """
     farthest = 1 - percent / 100 + 1e-9
     columns = [c[np.argsort(columns[4], kind="stable")] for c in columns]
-    across, block, node, component, size, centre, distance, bits = columns
+    across, block, node, component, size, centre, distance, bits, table, pairs = columns
     # Rows are in order of size, so what a row can be similar to among the later ones ends here.
     end = np.searchsorted(size, 100 * size // percent, "right")
     widths = np.array([len(x) for x in bits])
@@ -159,7 +160,10 @@ def _possible_pairs(columns: list[np.ndarray], percent: int, nearest: bool) -> n
         a, b = a[order], b[order]
         _, at = np.unique(np.column_stack([component[a], component[b]]), return_index=True)
         a, b = a[np.unique(at // 2)], b[np.unique(at // 2)]
-    return np.sort(np.column_stack([node[a], node[b]]), axis=1)
+    # Two nodes meet in a table if they agree in the pairs of both collections that it is keyed by.
+    same = (pairs[a] == pairs[b]).reshape(-1, 2, COLLECTION).argmax(axis=2)
+    first = same[:, 0] * COLLECTION + same[:, 1] == table[a]
+    return np.sort(np.column_stack([node[a], node[b]])[first], axis=1)
 
 
 def _meeting_pairs(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
@@ -174,7 +178,8 @@ def _meeting_pairs(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         held = None
         for batch in batches:
-            own = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            own = [c.to_numpy(zero_copy_only=False) for c in batch.columns[:-1]]
+            own.append(batch.columns[-1].flatten().to_numpy().reshape(-1, 2 * COLLECTION))
             columns = [np.concatenate(x) for x in zip(held, own)] if held else own
             ends = np.flatnonzero(columns[0][1:] != columns[0][:-1]) + 1
             for start, end in zip([0, *ends], ends):
@@ -191,8 +196,8 @@ def _meeting_pairs(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
     rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     part = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("part")
     across = (F.col("block") != F.col("other")).alias("across")
-    rows = rows.select(part, across, "block", "node", "component", "n_shingles", "centre", "distance", "sketch")
-    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long").distinct()
+    rows = rows.select(part, across, "block", "node", "component", "n_shingles", "centre", "distance", "sketch", "table", "pairs")
+    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long")
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
@@ -301,15 +306,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     distances = compared.select(F.col("b").alias("node"), (1 - F.col("shared") / F.col("total")).alias("distance"))
     placed = checkpointed(active.join(distances, "node", "left").withColumn("distance", F.coalesce("distance", F.lit(0.0))))
-    meeting = checkpointed(_mixed(_table_rows(active.select("node", "pairs").join(found, "node")).select("key", "node", "component")))
+    meeting = checkpointed(_mixed(_table_rows(active.select("node", "pairs").join(found, "node")).select("key", "table", "node", "component")))
     sketches = _sketches(texts.join(meeting.select("node").distinct(), "node", "left_semi"), size)
-    sketched = checkpointed(placed.select("node", "n_shingles", "centre", "distance").join(sketches, "node"))
+    sketched = checkpointed(placed.select("node", "n_shingles", "centre", "distance", "pairs").join(sketches, "node"))
     # The most similar pairs join most components that belong together, so few pairs are left for the last round.
     more = _meeting_pairs(meeting.join(sketched, "node"), percent, nearest=True).join(stars, ["a", "b"], "left_anti")
     compared = checkpointed(_compared(more, texts, size))
     found = _joined(found, compared.where(linked))
     tried = stars.unionByName(compared.select("a", "b"))
-    meeting = _mixed(meeting.select("key", "node").join(found, "node"))
+    meeting = _mixed(meeting.select("key", "table", "node").join(found, "node"))
     more = _meeting_pairs(meeting.join(sketched, "node"), percent, nearest=False).join(tried, ["a", "b"], "left_anti")
     found = _joined(found, _compared(more, texts, size).where(linked))
 
