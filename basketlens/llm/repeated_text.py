@@ -10,8 +10,9 @@ group, so the groups left at the end are exactly the repeated windows:
    neighbouring windows mostly share one, so a run of windows is a single row.
 2. The next digit is the whole *span* of such a run.  Equal spans repeat all
    their windows.
-3. Spans that share a core but differ are compared window by window, small
-   groups within a task and large ones through another shuffle.
+3. Of spans that share a core but differ, the suffixes are ordered by digits
+   of eight bytes within a task.  Very large groups are instead counted window
+   by window through another shuffle.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from basketlens.llm.rows import batches_of, packed_texts
 from basketlens.operators.ordering import checkpointed
 
 CORE = 32
+# Bytes of spans whose suffixes are ordered together, if a group ends there.
+SORTED_BYTES = 2_000_000
 # Larger groups of differing spans are compared through a shuffle.
 GROUP_SPANS = 50_000
 RUN = "struct<first:long,end:long>"
@@ -128,35 +131,62 @@ def _joined_runs(at: list[int]) -> list[dict[str, int]]:
     return out
 
 
+def repeated_suffixes(data: bytes, at: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
+    """Which suffixes share their first ``length`` bytes with another one of their group.
+
+    The suffixes of ``data`` that begin at ``at`` are ordered by digits of
+    eight bytes, most significant first, and no deeper than ``length``.  After
+    each pass those alone with their digits are set aside; who is left at the
+    end is repeated.
+    """
+    digits = np.lib.stride_tricks.as_strided(np.frombuffer(data, np.uint8), (len(data) - 7, 8), (1, 1)).copy().view(np.uint64).ravel()
+    left = np.arange(len(at))
+    for depth in [*range(0, length - 8, 8), length - 8]:
+        digit = digits[at[left] + depth]
+        order = np.lexsort((digit, group))
+        left, digit, group = left[order], digit[order], group[order]
+        first = np.ones(len(left) + 1, bool)
+        first[1:-1] = (digit[1:] != digit[:-1]) | (group[1:] != group[:-1])
+        together = ~(first[:-1] & first[1:])
+        left, group = left[together], np.cumsum(first[:-1])[together]
+    repeated = np.zeros(len(at), bool)
+    repeated[left] = True
+    return repeated
+
+
 def _repeats_in_small_groups(spans: DataFrame, length: int) -> DataFrame:
-    """Which windows of each span occur in another span of its core, a group at a time."""
+    """Which windows of each span occur in another span of its core, many groups at a time."""
     schema = pa.schema([("core", pa.int64()), ("span", pa.int64()), ("runs", pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(core: int, group: dict[int, bytes]) -> Iterator[tuple]:
-            # Windows as digests: a group's memory is little more than its spans.
-            windows = (xxhash.xxh3_64_intdigest(t[i : i + length]) for t in group.values() for i in range(len(t) - length + 1))
-            _, kind, counts = np.unique(np.fromiter(windows, np.uint64), return_inverse=True, return_counts=True)
-            repeated, start = counts[kind] > 1, 0
-            for span, text in group.items():
-                end = start + len(text) - length + 1
-                if (at := np.flatnonzero(repeated[start:end])).size:
-                    yield core, span, _joined_runs(at.tolist())
-                start = end
+        def found(held: list[tuple[int, int, bytes]]) -> Iterator[tuple]:
+            sizes = np.array([len(text) for _, _, text in held])
+            windows = sizes - length + 1
+            ends = np.cumsum(windows)
+            at = np.arange(ends[-1]) + np.repeat(np.cumsum(sizes) - sizes - ends + windows, windows)
+            group = np.repeat(np.array([core for core, _, _ in held]), windows)
+            repeated = repeated_suffixes(b"".join(text for _, _, text in held), at, group, length)
+            for (core, span, _), own in zip(held, np.split(repeated, ends[:-1])):
+                if own.any():
+                    yield core, span, _joined_runs(np.flatnonzero(own).tolist())
 
         def rows() -> Iterator[tuple]:
-            core, group = None, {}
+            held: list[tuple[int, int, bytes]] = []
+            size = 0
             for batch in batches:
-                for new, span, text in zip(*(c.to_pylist() for c in batch.columns)):
-                    if new != core:
-                        yield from found(core, group) if group else ()
-                        core, group = new, {}
-                    group[span] = text
-            yield from found(core, group) if group else ()
+                for row in zip(*(c.to_pylist() for c in batch.columns)):
+                    if held and row[:2] == held[-1][:2]:  # a repeated document brings its spans again
+                        continue
+                    if size >= SORTED_BYTES and row[0] != held[-1][0]:
+                        yield from found(held)
+                        held, size = [], 0
+                    held.append(row)
+                    size += len(row[2])
+            yield from found(held) if held else ()
 
         yield from batches_of(rows(), schema)
 
-    grouped = spans.select("core", "span", "bytes").repartition("core").sortWithinPartitions("core")
+    grouped = spans.select("core", "span", "bytes").repartition("core").sortWithinPartitions("core", "span")
     return grouped.mapInArrow(compare, f"core long, span long, runs array<{RUN}>")
 
 
