@@ -76,7 +76,11 @@ def _digest(data: bytes) -> int:
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
-    """One row per run of windows with the digests of its core and span."""
+    """One row per document and span of a run of windows, with the digests of core and span.
+
+    ``firsts`` are the positions where the span begins; ``first`` and ``last``
+    are the first and last window of the earliest one.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,18 +88,23 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
                 text = text.as_py() or b""
                 at, first, last = window_runs(text, length)
                 if len(at):
-                    cores = [_digest(text[a : a + CORE]) for a in at.tolist()]
-                    spans = [_digest(text[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
-                    same = pa.array(np.zeros(len(at), np.int32))
+                    cores = np.array([_digest(text[a : a + CORE]) for a in at.tolist()])
+                    spans = np.array([_digest(text[a : b + length]) for a, b in zip(first.tolist(), last.tolist())])
+                    # A text that repeats itself has many runs with one span.
+                    order = np.argsort(spans, kind="stable")
+                    starts = np.flatnonzero(np.diff(spans[order], prepend=~spans[order[0]]))
+                    firsts = pa.ListArray.from_arrays(pa.array([*starts, len(order)], pa.int32()), pa.array(first[order].astype(np.int32)))
+                    own = order[starts]
+                    same = pa.array(np.zeros(len(own), np.int32))
                     yield pa.RecordBatch.from_arrays(
                         [*(batch.column(c).slice(i, 1).take(same) for c in (0, 1)),
-                         pa.array(cores, pa.int64()), pa.array(spans, pa.int64()),
-                         pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-                        names=["doc_id", "text_hash", "core", "span", "first", "last"],
+                         pa.array(cores[own], pa.int64()), pa.array(spans[own], pa.int64()),
+                         pa.array(first[own].astype(np.int32)), pa.array(last[own].astype(np.int32)), firsts],
+                        names=["doc_id", "text_hash", "core", "span", "first", "last", "firsts"],
                     )
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
-    return rows.mapInArrow(find, "doc_id long, text_hash long, core long, span long, first int, last int")
+    return rows.mapInArrow(find, "doc_id long, text_hash long, core long, span long, first int, last int, firsts array<int>")
 
 
 def _span_texts(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
@@ -214,16 +223,16 @@ def find_repeats(docs: DataFrame, length: int = 200, group_spans: int = GROUP_SP
     """The repeated windows of each document that has any.
 
     Returns ``doc_id``, ``text_hash`` (which together name a row of ``docs``)
-    and ``repeats``: for each run of windows its first position and the
-    repeated windows in it, relative to that.  Groups of more than
+    and ``repeats``: for each distinct run of windows the positions where it
+    begins and the repeated windows in it, relative to these.  Groups of more than
     ``group_spans`` differing spans are compared through a shuffle; the result
     is the same.
     """
     runs = _runs(docs, length)
-    cores = checkpointed(runs.groupBy("core").count().where("count > 1").select("core"))
+    cores = checkpointed(runs.groupBy("core").agg(F.sum(F.size("firsts")).alias("n")).where("n > 1").select("core"))
     left = checkpointed(runs.join(cores, "core"))
     place = F.min(F.struct("doc_id", "text_hash", "first", "last")).alias("place")
-    spans = checkpointed(left.groupBy("core", "span").agg(F.count(F.lit(1)).alias("copies"), place).select("core", "span", "copies", "place.*"))
+    spans = checkpointed(left.groupBy("core", "span").agg(F.sum(F.size("firsts")).alias("copies"), place).select("core", "span", "copies", "place.*"))
     mixed = spans.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("copies").alias("least")).where("n > 1 and least = 1")
     texts = checkpointed(_span_texts(docs, spans.join(checkpointed(mixed.select("core", "n")), "core"), length))
 
@@ -234,7 +243,7 @@ def find_repeats(docs: DataFrame, length: int = 200, group_spans: int = GROUP_SP
         .unionByName(_repeats_in_large_groups(texts.where(F.col("n") > group_spans), length))
     )
     found = left.join(checkpointed(covers), ["core", "span"])
-    return found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "runs")).alias("repeats"))
+    return found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("firsts", "runs")).alias("repeats"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False) -> DataFrame:
@@ -262,7 +271,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False) ->
             sizes, removed, kept = [], [], []
             for packed_text, repeats in zip(*(batch.column(i) for i in (len(others), len(others) + 1))):
                 text, spans, parts, at = unpack(packed_text.as_py()), [], [], 0
-                windows = sorted((r["first"] + w["first"], r["first"] + w["end"]) for r in repeats.as_py() or () for w in r["runs"])
+                windows = sorted((at + w["first"], at + w["end"]) for r in repeats.as_py() or () for at in r["firsts"] for w in r["runs"])
                 for first, end in windows:
                     end += length - 1
                     if spans and first <= spans[-1]["end"]:

@@ -20,7 +20,8 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     The host ends at ``/``, ``?`` or ``#``, the path at ``?`` or ``#``.
     Both are empty for NULL and for texts without ``://``.
     """
-    rest = F.when(F.instr(url, "://") > 0, F.expr("substring(url, instr(url, '://') + 3)")).otherwise("")
+    scheme_end = F.instr(url, "://")
+    rest = F.when(scheme_end > 0, F.substring(url, scheme_end + 3, F.length(url))).otherwise("")
     host = F.regexp_extract(rest, r"^([^/?#]*)", 1)
     path = F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -71,12 +72,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", key_d
         "expression",
         F.explode_outer(F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: F.concat(s, p))))),
     ).withColumn("url_digest", F.sha2("expression", 256))
-    met = made.join(
-        known, (F.substring("url_digest", 1, key_digits) == F.col("short")) & (F.col("url_digest") == F.col("rule_digest")), "left"
-    )
+    met = made.join(known, F.substring("url_digest", 1, key_digits) == F.col("short"), "left")
+    # Equal short prefixes are only candidates; the full digests confirm them.
     best = F.max(
         F.when(
-            F.col("rule").isNotNull(), F.struct(F.length("rule").alias("size"), "host_length", "verdict", "rule")
+            F.col("url_digest") == F.col("rule_digest"), F.struct(F.length("rule").alias("size"), "host_length", "verdict", "rule")
         )
     ).alias("best")
     return (

@@ -271,7 +271,8 @@ def test_quality_trains_on_one_text_of_each_id(spark) -> None:
     assert once == often
 
 
-def test_url_rules(spark) -> None:
+@pytest.mark.parametrize("key_digits", [8, 1, 0])  # with few digits, most rules share a URL's short prefix
+def test_url_rules(spark, key_digits) -> None:
     rules = url_rules.rule_table(spark, [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block")])
     urls = {
         "http://A.Example.ORG/es/1?x=/": ("a.example.org", "/es/1", "example.org/es/", "block"),
@@ -284,7 +285,7 @@ def test_url_rules(spark) -> None:
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)] + [(0, next(iter(urls)))], "page_id long, url string")
-    got = url_rules.judge_urls(pages, rules).collect()
+    got = url_rules.judge_urls(pages, rules, key_digits=key_digits).collect()
     assert len(got) == len(urls) + 1
     for r in got:
         assert (r["host"], r["path"], r["rule"], r["verdict"]) == list(urls.values())[r["page_id"]]
