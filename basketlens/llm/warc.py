@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -30,20 +31,26 @@ END = b"\r\n"
 PIECE = 1 << 16
 RECORD_SCHEMA = (
     "page_id long, url string, record_type string, refers_to long, payload_digest string, "
-    "payload_bytes long, payload binary"
+    "payload_bytes long, payload binary, record_id string, refers_to_id string"
 )
 
 
 class Record(NamedTuple):
-    """One page of an archive; a revisit has no ``payload`` of its own."""
+    """One page of an archive; a revisit has no ``payload`` of its own.
+
+    ``page_id`` and ``refers_to`` are known for archives written here; the
+    ids of any record are texts.
+    """
 
     page_id: int | None
     url: str | None
     record_type: str
     refers_to: int | None
-    payload_digest: str
+    payload_digest: str | None
     payload_bytes: int
     payload: bytes | None
+    record_id: str | None = None
+    refers_to_id: str | None = None
 
 
 def base32_sha1(payload: bytes) -> str:
@@ -60,8 +67,8 @@ def _urn(page_id: int | None) -> str:
 
 
 def _page_id(urn: str | None) -> int | None:
-    number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    number = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+    return int(number[1]) if number else None
 
 
 def write_record(record: Record, date: str, level: int = 3) -> bytes:
@@ -103,12 +110,24 @@ def _members(data: bytes) -> Iterator[bytes]:
 
 
 def _headers(lines: bytes) -> dict[str, str]:
-    pairs = (line.partition(":") for line in lines.decode().split("\r\n")[1:])
+    pairs = (line.partition(":") for line in lines.decode(errors="replace").split("\r\n")[1:])
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _verified(fields: dict[str, str], kind: str, data: bytes) -> None:
+    """Compare ``data`` with its SHA-1 digest, if the record has one; other digests are left alone."""
+    method, _, digest = fields.get(f"warc-{kind}-digest", "").partition(":")
+    if method.lower() == "sha1" and digest != base32_sha1(data):
+        raise ValueError(f"record {fields.get('warc-record-id')} has a wrong {kind} digest")
+
+
 def read_records(data: bytes) -> Iterator[Record]:
-    """The records of an archive in order, framed by their content lengths.
+    """The pages of an archive in order, framed by the content lengths of its records.
+
+    Responses and revisits are returned; requests, notes on the archive and
+    other records are checked and passed over.  Digests may be missing, and so
+    may the length in a response's own header.  A revisit has the digest and
+    length that it states of its payload; without a length it counts as 0.
 
     Raises ``ValueError`` for a truncated archive and for a record whose
     length or digest is wrong.
@@ -122,21 +141,24 @@ def read_records(data: bytes) -> Iterator[Record]:
         block = rest[:length]
         if len(block) != length or rest[length:] != END * 2:
             raise ValueError(f"record {fields.get('warc-record-id')} has a wrong length")
-        if fields["warc-block-digest"] != f"sha1:{base32_sha1(block)}":
-            raise ValueError(f"record {fields.get('warc-record-id')} has a wrong block digest")
-        http, _, payload = block.partition(END * 2)
-        size, digest = int(_headers(http)["content-length"]), fields["warc-payload-digest"].removeprefix("sha1:")
+        _verified(fields, "block", block)
+        if fields["warc-type"] not in ("response", "revisit"):
+            continue
+        http, _, payload = block.partition(END * 2) if block.startswith(b"HTTP/") else (b"", b"", block)
         revisit = fields["warc-type"] == "revisit"
-        if not revisit and (len(payload) != size or base32_sha1(payload) != digest):
-            raise ValueError(f"record {fields.get('warc-record-id')} has a wrong payload digest")
+        if not revisit:
+            _verified(fields, "payload", payload)
+        stated = fields.get("warc-payload-digest", "").partition(":")[2]
         yield Record(
-            _page_id(fields["warc-record-id"]),
+            _page_id(fields.get("warc-record-id")),
             fields.get("warc-target-uri"),
             fields["warc-type"],
             _page_id(fields.get("warc-refers-to")),
-            digest,
-            size,
+            stated or (base32_sha1(payload) if not revisit else None),
+            int(_headers(http).get("content-length", 0)) if revisit else len(payload),
             None if revisit else payload,
+            fields.get("warc-record-id"),
+            fields.get("warc-refers-to"),
         )
 
 
@@ -197,7 +219,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     """
     schema = pa.schema(
         [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())]
+         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary()), ("record_id", pa.string()), ("refers_to_id", pa.string())]
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

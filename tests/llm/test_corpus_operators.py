@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -93,10 +94,45 @@ def test_archives_round_trip(spark, scratch) -> None:
     assert warc.read_archives(spark, scratch + "/a").count() == len(pages)
 
 
+def test_responses_and_revisits_match_all_pages(spark, scratch) -> None:
+    rng = random.Random(4)
+    pages = [(i, f"http://x/{i}", rng.choice([None, "", "a", "é", "b" * 50, "c" * 50])) for i in rng.sample(range(1000), 120)]
+    newest = {h or "": max(i for i, _, other in pages if (other or "") == (h or "")) for _, _, h in pages}
+    for least in (0, 10):
+        warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/{least}", least_bytes=least)
+        got = {r.page_id: (r.record_type, r.refers_to, r.payload_bytes) for r in warc.read_archives(spark, f"{scratch}/{least}").collect()}
+        for i, _, html in pages:
+            size, first = len((html or "").encode()), newest[html or ""]
+            assert got[i] == (("revisit", first, size) if i != first and size >= least else ("response", None, size))
+
+
+def test_ordinary_archives_are_read(spark, scratch) -> None:
+    def record(kind: str, block: bytes, *fields: str) -> bytes:
+        head = "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", *fields, f"Content-Length: {len(block)}"])
+        return gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    http = b"HTTP/1.1 200 OK\r\nServer: made up\r\n\r\n"
+    archive = b"".join([
+        record("warcinfo", b"software: made up\r\n"),
+        record("request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", "WARC-Block-Digest: md5:unknown"),
+        record("response", http + b"<p>\r\n\r\n</p>", "WARC-Target-URI: http://a.example/"),
+        record("revisit", http, "WARC-Refers-To: <urn:uuid:response>", "WARC-Payload-Digest: sha1:ABC"),
+    ])
+    os.makedirs(f"{scratch}/web")
+    with open(f"{scratch}/web/a.warc.gz", "wb") as file:
+        file.write(archive)
+    page, again = warc.read_archives(spark, f"{scratch}/web").collect()
+    assert (page.record_id, page.page_id, page.url, page.payload) == ("<urn:uuid:response>", None, "http://a.example/", b"<p>\r\n\r\n</p>")
+    assert (page.payload_bytes, page.payload_digest) == (11, warc.base32_sha1(page.payload))
+    assert (again.record_type, again.refers_to_id, again.payload_digest, again.payload) == ("revisit", "<urn:uuid:response>", "ABC", None)
+    assert warc.read_archives(spark, f"{scratch}/web").where("page_id is not null").count() == 0
+
+
 def test_damaged_archive_is_refused() -> None:
     record = warc.Record(1, "u", "response", None, warc.base32_sha1(b"abc"), 3, b"abc")
     member = warc.write_record(record, "2024-01-01T00:00:00Z")
-    assert list(warc.read_records(member + member)) == [record, record]
+    read = record._replace(record_id="<urn:page:1>")
+    assert list(warc.read_records(member + member)) == [read, read]
     with pytest.raises(ValueError, match="ends within"):
         list(warc.read_records(member[:-9]))
     with pytest.raises(ValueError, match="payload digest"):
