@@ -31,7 +31,7 @@ from basketlens.operators.ordering import checkpointed
 COLLECTION = 8
 TABLES = range(COLLECTION * COLLECTION)
 # Larger groups of a table are compared block against block.
-BLOCK = 1024
+BLOCK = 4096
 # Widths of sketches in bits: powers of two, at least four times the shingles up to the last.
 WIDTHS = 512, 131_072
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
