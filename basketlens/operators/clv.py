@@ -124,6 +124,34 @@ def repeat_customers(summary: DataFrame) -> DataFrame:
     return summary.where((F.col("frequency") > 0) & (F.col("monetary_value") > 0))
 
 
+def holdout_comparison(known: DataFrame, later: DataFrame, model: DataFrame | None, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Predicted and actual purchase days and value of repeat customers, by frequency.
+
+    Both methods see ``known`` lines only; ``later`` lines are what happened.
+    ``model`` holds the purchase and spend models' values; without it their
+    columns are NULL.
+    """
+    customers = repeat_customers(purchase_summary(known)).select("customer_id", "frequency")
+    if model is None:
+        predicted = customers.select("customer_id", *(F.lit(None).cast("double").alias(c) for c in ("predicted_purchases", "model_clv")))
+    else:
+        predicted = model.select("customer_id", "predicted_purchases", F.col("predicted_clv").alias("model_clv"))
+    run_rate = run_rate_values(known, horizon).select("customer_id", F.col("predicted_clv").alias("run_rate_clv"))
+    # One row for each customer and day first, as a few customers have most lines.
+    daily = later.groupBy("customer_id", F.to_date("invoice_ts").alias("day")).agg(F.sum("revenue").alias("revenue"))
+    actual = daily.groupBy("customer_id").agg(F.count(F.lit(1)).alias("purchases"), F.sum("revenue").alias("revenue"))
+    joined = customers.join(predicted, "customer_id").join(run_rate, "customer_id").join(actual, "customer_id", "left")
+    return joined.groupBy("frequency").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("predicted_purchases").alias("predicted_purchases"),
+        F.coalesce(F.sum("purchases"), F.lit(0)).cast("long").alias("actual_purchases"),
+        # Expected spend depends on the frequency, so it is undefined for all customers of a row or for none.
+        F.sum("model_clv").alias("model_value"),
+        F.sum("run_rate_clv").alias("run_rate_value"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,4)").alias("actual_value"),
+    )
+
+
 def clv_kpis(clv: DataFrame) -> DataFrame:
     """One row: customers, mean, median and total predicted value."""
     med = exact_percentiles(clv, "predicted_clv", [0.5], ["median_clv"])

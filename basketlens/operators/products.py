@@ -1,5 +1,5 @@
-"""Products: what is bought together, what to recommend, what comes back and
-what a price was at any time.
+"""Products: what is bought together or one after the other, what to recommend,
+what comes back and what a price was at any time.
 
 Products are stock codes that start with a digit, compared exactly; service
 codes such as postage drop out.
@@ -15,6 +15,7 @@ from basketlens.functions.rules import CANCEL_PREFIX, HOME_COUNTRY
 from basketlens.operators.ordering import checkpointed, join_latest
 
 MIN_SUPPORT = 0.001
+MIN_SEQUENCE_SUPPORT = 0.05
 # Products of an invoice that are paired within one task.
 BLOCK = 256
 
@@ -110,6 +111,45 @@ def cross_sell(tx: DataFrame, pairs: DataFrame, n: int = 10) -> DataFrame:
     return best.withColumn("rank", rank).where(F.col("rank") <= n).select("customer_id", "rank", "stock_code", "score", "because")
 
 
+def purchase_sequences(tx: DataFrame, min_support: float = MIN_SEQUENCE_SUPPORT) -> DataFrame:
+    """Orders in which at least ``min_support`` of all customers buy products,
+    each on a later date than the one before.
+
+    A sequence is as frequent as its rarest part at most, so each round adds
+    one product to the sequences that the round before found frequent.  Of the
+    ways in which a customer follows a sequence only the one that ends first is
+    kept, as every continuation of another one continues it too.  A customer
+    has one row for each frequent product, with its dates, however often they
+    bought it.
+    """
+    days = product_lines(tx).select("customer_id", "stock_code", F.to_date("invoice_ts").alias("date"))
+    bought = checkpointed(days.groupBy("customer_id", "stock_code").agg(F.array_sort(F.collect_set("date")).alias("dates")))
+    customers = bought.agg(F.count_distinct("customer_id")).first()[0]
+
+    def frequent(rows: DataFrame, key: str) -> DataFrame:
+        counted = rows.groupBy(key).agg(F.count(F.lit(1)).alias("customers")).withColumn("support", F.col("customers") / F.lit(customers))
+        return checkpointed(counted.where(F.col("support") >= F.lit(min_support)))
+
+    bought = checkpointed(bought.join(frequent(bought, "stock_code"), "stock_code", "left_semi"))
+    def grow(steps: DataFrame) -> DataFrame:
+        later = F.array_min(F.filter("dates", lambda day: day > F.col("date")))
+        longer = F.concat("products", F.array("stock_code")).alias("products")
+        return steps.select("customer_id", longer, later.alias("date")).where("date is not null")
+
+    # The hottest customer has a row for each frequent product here, so the products' square at most in the pairs.
+    single = bought.select("customer_id", F.array("stock_code").alias("products"), F.array_min("dates").alias("date"))
+    grown = grow(single.join(bought, "customer_id"))
+    found = kept = frequent(grown, "products")
+    # Any two neighbours in a frequent sequence are a frequent pair.
+    pairs = found.select(F.col("products")[0].alias("last"), F.col("products")[1].alias("stock_code"))
+    while not kept.isEmpty():
+        followed = checkpointed(grown.join(kept, "products", "left_semi")).withColumn("last", F.element_at("products", -1))
+        grown = grow(followed.join(pairs, "last").join(bought, ["customer_id", "stock_code"]))
+        kept = frequent(grown, "products")
+        found = found.unionByName(kept)
+    return found
+
+
 def trace_returns(raw: DataFrame, country: str = HOME_COUNTRY, prefix: str = CANCEL_PREFIX) -> DataFrame:
     """Each returned line with the customer's latest earlier purchase of that product.
 

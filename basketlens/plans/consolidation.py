@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import feed, rfm
+from basketlens.operators import churn_models, feed, rfm
 from basketlens.operators.consolidation import changed_segments, consolidate
 from basketlens.plans.feed import current_lines_sql
 from basketlens.plans.segments import rfm_sql, rfm_table
@@ -39,6 +39,11 @@ def crm_segment_refresh(spark: SparkSession, folder: str, out: str | None = None
     return changed_segments(rfm_table(spark, folder), refreshed)
 
 
+def churn_outlook(spark: SparkSession, folder: str, out: str | None = None, trees: int = 200) -> DataFrame:
+    """Churn risk over the coming 90 days for every customer active today, over all sales."""
+    return churn_models.churn_outlook(consolidated_transactions(spark, folder, out), trees=trees)
+
+
 def consolidated_sql(extract: str) -> str:
     """All clean lines in DuckDB; ``extract`` names a view of the typed store extract lines."""
     return f"""{CLEAN_LINES_SQL}, {current_lines_sql()},

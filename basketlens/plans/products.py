@@ -1,4 +1,4 @@
-"""Product jobs: affinity, recommendations, traced returns and price periods."""
+"""Product jobs: affinity, recommendations, purchase sequences, traced returns and price periods."""
 
 from __future__ import annotations
 
@@ -23,6 +23,11 @@ def cross_sell_recommendations(spark: SparkSession, folder: str, n: int = 10) ->
     return products.cross_sell(tx, products.product_affinity(tx), n)
 
 
+def purchase_sequences(spark: SparkSession, folder: str, min_support: float = products.MIN_SEQUENCE_SUPPORT) -> DataFrame:
+    """Orders in which many customers buy products over several days, to time follow-up offers."""
+    return products.purchase_sequences(clean_lines(spark, folder), min_support)
+
+
 def returns_traced_to_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Each returned line with the purchase it most likely undoes, to see what comes back and how soon."""
     return products.trace_returns(tables.invoice_lines(spark, folder))

@@ -133,10 +133,10 @@ def expected_order_value(spark: SparkSession, folder: str, params: dict | None =
     )
 
 
-def model_clv_table(tx: DataFrame, horizon: float = clv.HORIZON_DAYS,
-                    penalizer: float = pm.PENALIZER) -> tuple[DataFrame | None, str]:
-    """Model-based value of repeat customers, or (None, reason) when the
-    models cannot be used."""
+def model_values(tx: DataFrame, horizon: float = clv.HORIZON_DAYS,
+                 penalizer: float = pm.PENALIZER) -> tuple[DataFrame | None, str]:
+    """Model-based value of repeat customers, without tiers, or (None, reason)
+    when the models cannot be used."""
     # Both fits and the final rows read the repeat customers: compute them once.
     repeat = materialize(clv.repeat_customers(clv.purchase_summary(tx)))
     if repeat.limit(1).count() == 0:
@@ -161,7 +161,14 @@ def model_clv_table(tx: DataFrame, horizon: float = clv.HORIZON_DAYS,
     model = model.withColumn(
         "predicted_clv", round_half_even(F.col("predicted_purchases") * F.col("predicted_avg_value"))
     ).withColumn("historical_clv", F.col("total_revenue").cast("double"))
-    return clv.quantile_tiers(model), "model"
+    return model, "model"
+
+
+def model_clv_table(tx: DataFrame, horizon: float = clv.HORIZON_DAYS,
+                    penalizer: float = pm.PENALIZER) -> tuple[DataFrame | None, str]:
+    """Model-based value of repeat customers with value tiers, or (None, reason)."""
+    model, method = model_values(tx, horizon, penalizer)
+    return (None if model is None else clv.quantile_tiers(model)), method
 
 
 def clv_table(tx: DataFrame) -> tuple[DataFrame, str]:
@@ -219,6 +226,18 @@ def clv_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def clv_holdout_validation(spark: SparkSession, folder: str, days: int = clv.HORIZON_DAYS) -> DataFrame:
+    """Hold back the last ``days`` days, predict them with both value methods,
+    and compare with what customers then bought, by purchase frequency."""
+    tx = clean_lines(spark, folder)
+    end = tx.agg(F.max(F.to_date("invoice_ts"))).first()[0]
+    held_back = F.to_date("invoice_ts") > F.date_sub(F.lit(end).cast("date"), days)
+    known = tx.where(~held_back)
+    model, reason = model_values(known, days)
+    log.info("clv hold-out: %s", "both fits converged" if model is not None else f"no model values ({reason})")
+    return clv.holdout_comparison(known, tx.where(held_back), model, days)
+
+
 # Run-rate value in DuckDB, as the named CTE ``rr``.
 RUN_RATE_CTE_SQL = f"""{CLEAN_LINES_SQL},
 rr_per AS (
@@ -258,6 +277,20 @@ SELECT customer_id, CAST(days - 1 AS BIGINT) AS frequency, CAST(last_day - first
        CAST(total AS DECIMAL(38,4)) AS total_revenue
 FROM per, e"""
 
+# The hold-out comparison without the columns of the fitted models.
+CLV_HOLDOUT_ACTUALS_SQL = f"""WITH {CLEAN_LINES_SQL},
+dated AS (SELECT *, CAST(invoice_ts AS DATE) AS day, max(CAST(invoice_ts AS DATE)) OVER () - 180 AS cut FROM clean),
+daily AS (SELECT customer_id, day, sum(revenue) AS rev FROM dated WHERE day <= cut GROUP BY 1, 2),
+summary AS (SELECT customer_id, count(*) - 1 AS frequency, sum(rev) > arg_min(rev, day) AS spent FROM daily GROUP BY 1),
+rate AS (
+  SELECT customer_id, sum(revenue)::DOUBLE / greatest(date_diff('second', min(invoice_ts), latest + INTERVAL 1 DAY) // 86400, 1) AS daily_rate
+  FROM (SELECT *, max(invoice_ts) OVER () AS latest FROM dated WHERE day <= cut) GROUP BY customer_id, latest),
+actual AS (SELECT customer_id, count(DISTINCT day) AS days, sum(revenue) AS revenue FROM dated WHERE day > cut GROUP BY 1)
+SELECT frequency, count(*) AS customers, CAST(coalesce(sum(days), 0) AS BIGINT) AS actual_purchases,
+       sum(round_even(daily_rate * 180 * 100, 0) / 100) AS run_rate_value,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,4)) AS actual_value
+FROM summary JOIN rate USING (customer_id) LEFT JOIN actual USING (customer_id) WHERE frequency > 0 AND spent GROUP BY 1"""
+
 CLV_KPIS_SQL = f"""WITH {RUN_RATE_CTE_SQL}
 SELECT count(*) AS customers, avg(predicted_clv) AS mean_clv, quantile_cont(predicted_clv, 0.5) AS median_clv,
        sum(predicted_clv) AS total_clv FROM rr"""

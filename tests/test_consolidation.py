@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from oracle import assert_same, duck
+from pyspark.sql import functions as F
 
+from basketlens.functions.dates import ntz_literal
+from basketlens.operators.churn_models import churn_outlook
 from basketlens.operators.consolidation import changed_segments
 from basketlens.plans import consolidation, segments
 from basketlens.sources import csv_extracts, tables
@@ -50,3 +54,22 @@ def test_only_new_segments_are_delivered(spark):
     before = table([(1, "Lost", "111"), (2, "Lost", "111"), (3, None, "111")])
     after = table([(1, "Lost", "112"), (2, "At Risk", "233"), (3, "Lost", "111"), (4, "Lost", "111")])
     assert sorted(r[:3] for r in changed_segments(before, after).collect()) == [(2, "Lost", "At Risk"), (3, None, "Lost"), (4, None, "Lost")]
+
+
+def test_outlook_scores_all_active_customers(spark, data_root):
+    sales = consolidation.all_sales(spark, os.path.join(data_root, "sf0.01")).persist()
+    today = sales.agg(F.max("invoice_ts")).first()[0]
+    rows = churn_outlook(sales, trees=20).collect()
+    active = sales.where(F.col("invoice_ts") >= ntz_literal(today - dt.timedelta(days=180)))
+    assert sorted(r.customer_id for r in rows) == sorted(r[0] for r in active.select("customer_id").distinct().collect())
+    assert all(0 <= r.churn_prob <= 1 and r.churn_risk for r in rows)
+
+
+def test_outlook_foresees_who_stops_buying(spark, data_root):
+    sales = consolidation.all_sales(spark, os.path.join(data_root, "sf0.01")).persist()
+    then = ntz_literal(sales.agg(F.max("invoice_ts")).first()[0] - dt.timedelta(days=90))
+    stayed = {r[0] for r in sales.where(F.col("invoice_ts") > then).select("customer_id").distinct().collect()}
+    rows = churn_outlook(sales.where(F.col("invoice_ts") <= then), trees=20).collect()
+    kept, lost = ([r.churn_prob for r in rows if (r.customer_id in stayed) == side] for side in (True, False))
+    above = sum((x > y) + (x == y) / 2 for x in lost for y in kept)
+    assert above / (len(kept) * len(lost)) > 0.6

@@ -6,13 +6,13 @@ import datetime as dt
 import os
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from oracle import assert_same, duck
 
 from basketlens.operators.ordering import join_latest
-from basketlens.operators.products import frequent_pairs
+from basketlens.operators.products import frequent_pairs, purchase_sequences
 from basketlens.plans import products
 
 
@@ -51,3 +51,33 @@ def test_latest_row_is_found_across_slices(spark):
     )
     want = {i: max(((d, v) for k2, d, v in history if k2 == k and k and d <= at), default=None) for i, k, at in events}
     assert {r.id: r.last and tuple(r.last) for r in found.collect()} == want
+
+
+def follows(days: list[set], sequence: tuple) -> bool:
+    """Whether the products of a sequence were bought in its order, each on a later day."""
+    rest = iter(days)
+    return all(any(p in day for day in rest) for p in sequence)
+
+
+@pytest.mark.parametrize("min_support", [0.25, 0.5])
+def test_sequences_equal_a_full_search(spark, min_support):
+    draw = random.Random(3)
+    codes = ["10", "20", "30", "40x"]
+    # Up to five days for each customer, some with several products; one customer bought everything every day.
+    histories = {c: [set(draw.sample(codes, draw.choice([1, 1, 2]))) for _ in range(draw.randrange(1, 6))] for c in range(15)}
+    histories[15] = [set(codes)] * 6
+    lines = [(c, p, dt.datetime(2024, 1, 1 + d, h)) for c, days in histories.items() for d, held in enumerate(days) for p in held for h in (9, 17)]
+    lines += [(99, "SHIP", dt.datetime(2024, 1, 1))]  # no product, so this customer doesn't count
+    want = {}
+    for length in range(2, 7):
+        for sequence in product(codes, repeat=length):
+            n = sum(follows(days, sequence) for days in histories.values())
+            if n >= min_support * 16:
+                want[sequence] = (n, n / 16)
+    got = purchase_sequences(spark.createDataFrame(lines, "customer_id long, stock_code string, invoice_ts timestamp_ntz"), min_support)
+    assert {tuple(r.products): (r.customers, r.support) for r in got.collect()} == want
+    assert min_support > 0.25 or any(len(s) > 2 for s in want)
+
+
+def test_no_lines_no_sequences(spark):
+    assert purchase_sequences(spark.createDataFrame([], "customer_id long, stock_code string, invoice_ts timestamp_ntz")).isEmpty()

@@ -7,7 +7,9 @@ import os
 import pytest
 from oracle import assert_same, duck
 
+from basketlens.operators import clv
 from basketlens.plans import value
+from basketlens.plans.transactions import clean_lines
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -61,3 +63,19 @@ def test_approx_clv_tiers_within_bounds(spark, folder):
         e = exact[r["customer_id"]]
         assert r["predicted_clv"] == e["predicted_clv"]
         assert abs(order.index(r["clv_tier"]) - order.index(e["clv_tier"])) <= 1
+
+
+def test_holdout_comparison(spark, folder):
+    got = value.clv_holdout_validation(spark, folder)
+    assert_same(got.drop("predicted_purchases", "model_value"), duck(folder), value.CLV_HOLDOUT_ACTUALS_SQL)
+    rows = got.collect()
+    assert rows and all(r.predicted_purchases > 0 for r in rows)
+    # Over all customers the purchase model comes near what happened.
+    assert 0.5 < sum(r.predicted_purchases for r in rows) / sum(r.actual_purchases for r in rows) < 2
+
+
+def test_holdout_without_models(spark, folder):
+    lines = clean_lines(spark, folder)
+    rows = clv.holdout_comparison(lines, lines.limit(0), None).collect()
+    assert rows
+    assert all(r.model_value is None and r.predicted_purchases is None and r.actual_purchases == 0 and r.actual_value == 0 for r in rows)
