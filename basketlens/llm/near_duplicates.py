@@ -30,7 +30,7 @@ from basketlens.operators.ordering import checkpointed
 
 COLLECTION = 8
 TABLES = range(COLLECTION * COLLECTION)
-# Larger groups of a table are compared block against block.
+# Larger groups are compared block against block.
 BLOCK = 4096
 # Widths of sketches in bits: powers of two, at least four times the shingles up to the last.
 WIDTHS = 512, 131_072
@@ -105,17 +105,21 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _table_rows(nodes: DataFrame) -> DataFrame:
-    """One row per node and table, with the table's key."""
-    rows = nodes.withColumn("table", F.explode(F.lit(list(TABLES))))
-    first = F.element_at("pairs", F.floor(F.col("table") / COLLECTION).cast("int") + 1)
+    """One row per node and table, with the table's key.
+
+    ``half`` is the part of the key that comes from the first collection, and
+    ``place`` its position there.
+    """
+    rows = nodes.withColumn("table", F.explode(F.lit(list(TABLES)))).withColumn("place", F.floor(F.col("table") / COLLECTION).cast("int"))
+    first = F.element_at("pairs", F.col("place") + 1)
     second = F.element_at("pairs", F.col("table") % COLLECTION + COLLECTION + 1)
-    return rows.withColumn("key", F.xxhash64("table", first, second))
+    return rows.withColumn("half", F.xxhash64("place", first)).withColumn("key", F.xxhash64("table", first, second))
 
 
 def _mixed(rows: DataFrame) -> DataFrame:
-    """``rows`` (``key``, ``table``, ``node``, ``component``) of groups with several components, and the group's size ``n``."""
-    groups = rows.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n"))
-    return rows.join(groups.where("least != most").select("key", "n"), "key")
+    """``rows`` (``key``, ``half``, ``place``, ``node``, ``component``) of table groups with several components."""
+    groups = rows.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return rows.join(groups.where("least != most").select("key"), "key")
 
 
 def _sketches(texts: DataFrame, size: int) -> DataFrame:
@@ -134,12 +138,15 @@ def _possible_pairs(columns: list[np.ndarray], percent: int, nearest: bool) -> n
     """Of one part's rows, the pairs of nodes in different components that can be similar enough.
 
     Pairs cannot be if their distances to the same third node differ too much,
-    as one minus the similarity is a metric, or if their sketches do.  A pair
-    that meets in several tables is returned by the first of them only.
+    as one minus the similarity is a metric, or if their sketches do.  All rows
+    agree in one pair of the first collection, so two meet in a table if they
+    agree in any of the second.  A pair that agrees in several of the first is
+    returned by the first of these parts only.
     """
     farthest = 1 - percent / 100 + 1e-9
     columns = [c[np.argsort(columns[4], kind="stable")] for c in columns]
-    across, block, node, component, size, centre, distance, bits, table, pairs = columns
+    across, block, node, component, size, centre, distance, bits, place, pairs = columns
+    first_pairs, second_pairs = pairs[:, :COLLECTION], pairs[:, COLLECTION:]
     # Rows are in order of size, so what a row can be similar to among the later ones ends here.
     end = np.searchsorted(size, 100 * size // percent, "right")
     widths = np.array([len(x) for x in bits])
@@ -151,6 +158,7 @@ def _possible_pairs(columns: list[np.ndarray], percent: int, nearest: bool) -> n
             b = np.arange(a + 1, end[a])
             near = (component[b] != component[a]) & (~across[a] | (block[b] != block[a]))
             b = b[near & ((centre[b] != centre[a]) | (np.abs(distance[b] - distance[a]) <= farthest))]
+            b = b[(second_pairs[b] == second_pairs[a]).any(axis=1)]
             differing = np.bitwise_count(folded[b - first] ^ folded[a - first]).sum(axis=1, dtype=np.int64)
             close = (100 + percent) * differing <= (100 - percent) * (size[a] + size[b])
             found.append(np.column_stack([np.full(close.sum(), a), b[close], differing[close]]))
@@ -160,17 +168,17 @@ def _possible_pairs(columns: list[np.ndarray], percent: int, nearest: bool) -> n
         a, b = a[order], b[order]
         _, at = np.unique(np.column_stack([component[a], component[b]]), return_index=True)
         a, b = a[np.unique(at // 2)], b[np.unique(at // 2)]
-    # Two nodes meet in a table if they agree in the pairs of both collections that it is keyed by.
-    same = (pairs[a] == pairs[b]).reshape(-1, 2, COLLECTION).argmax(axis=2)
-    first = same[:, 0] * COLLECTION + same[:, 1] == table[a]
+    first = (first_pairs[a] == first_pairs[b]).argmax(axis=1) == place[a]
     return np.sort(np.column_stack([node[a], node[b]])[first], axis=1)
 
 
-def _meeting_pairs(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
+def _meeting_pairs(meeting: DataFrame, sketched: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """All pairs of nodes in different components that meet in a table and can be similar enough.
 
-    Groups are cut into blocks, and each pair of blocks is one part that a
-    single task compares.  With ``nearest``, only each component's most
+    The tables that share a pair of the first collection are compared together,
+    so a node is sent once for each of these pairs and not for each table.
+    These groups are cut into blocks, and each pair of blocks is one part that
+    a single task compares.  With ``nearest``, only each component's most
     similar pair in a part is returned.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -192,11 +200,13 @@ def _meeting_pairs(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
         pairs = (pair for part in parts(batches) for pair in _possible_pairs(part, percent, nearest).tolist())
         yield from batches_of(pairs, schema)
 
+    rows = meeting.select("half", "place", "node", "component").distinct()
+    rows = rows.join(rows.groupBy("half").agg(F.count(F.lit(1)).alias("n")), "half").join(sketched, "node")
     blocks = F.ceil(F.col("n") / BLOCK)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    part = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("part")
+    part = F.xxhash64("half", F.least("block", "other"), F.greatest("block", "other")).alias("part")
     across = (F.col("block") != F.col("other")).alias("across")
-    rows = rows.select(part, across, "block", "node", "component", "n_shingles", "centre", "distance", "sketch", "table", "pairs")
+    rows = rows.select(part, across, "block", "node", "component", "n_shingles", "centre", "distance", "sketch", "place", "pairs")
     return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long")
 
 
@@ -306,16 +316,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     distances = compared.select(F.col("b").alias("node"), (1 - F.col("shared") / F.col("total")).alias("distance"))
     placed = checkpointed(active.join(distances, "node", "left").withColumn("distance", F.coalesce("distance", F.lit(0.0))))
-    meeting = checkpointed(_mixed(_table_rows(active.select("node", "pairs").join(found, "node")).select("key", "table", "node", "component")))
+    meeting = checkpointed(_mixed(_table_rows(active.select("node", "pairs").join(found, "node")).select("key", "half", "place", "node", "component")))
     sketches = _sketches(texts.join(meeting.select("node").distinct(), "node", "left_semi"), size)
     sketched = checkpointed(placed.select("node", "n_shingles", "centre", "distance", "pairs").join(sketches, "node"))
     # The most similar pairs join most components that belong together, so few pairs are left for the last round.
-    more = _meeting_pairs(meeting.join(sketched, "node"), percent, nearest=True).join(stars, ["a", "b"], "left_anti")
+    more = _meeting_pairs(meeting, sketched, percent, nearest=True).join(stars, ["a", "b"], "left_anti")
     compared = checkpointed(_compared(more, texts, size))
     found = _joined(found, compared.where(linked))
     tried = stars.unionByName(compared.select("a", "b"))
-    meeting = _mixed(meeting.select("key", "table", "node").join(found, "node"))
-    more = _meeting_pairs(meeting.join(sketched, "node"), percent, nearest=False).join(tried, ["a", "b"], "left_anti")
+    meeting = _mixed(meeting.select("key", "half", "place", "node").join(found, "node"))
+    more = _meeting_pairs(meeting, sketched, percent, nearest=False).join(tried, ["a", "b"], "left_anti")
     found = _joined(found, _compared(more, texts, size).where(linked))
 
     placed = nodes.join(found, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("component"))
