@@ -8,9 +8,10 @@ computed, and each of the tables is keyed by one pair of either collection:
 Documents that meet in a table are candidates; the full sets decide.  First
 every document is compared with the smallest one it meets, which joins most
 of what belongs together.  After that, all documents that meet and are still
-in different components are compared, by sketches from which a bound on their
-similarity follows.  Only pairs that the bound leaves possible become rows
-and have their full sets compared.
+in different components are compared within tasks: by sketches, from which a
+bound on their similarity follows, and where that leaves a pair possible by
+their full sets.  Only links that join two components become rows, so a group
+gives fewer rows than it has documents.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from basketlens.operators.ordering import checkpointed
 
 COLLECTION = 8
 TABLES = range(COLLECTION * COLLECTION)
-# Larger groups are compared block against block.
-BLOCK = 4096
+# Groups with more shingles than this are compared block against block.
+BLOCK = 2_000_000
 # Widths of sketches in bits: powers of two, at least four times the shingles up to the last.
 WIDTHS = 512, 131_072
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -117,69 +118,71 @@ def _table_rows(nodes: DataFrame) -> DataFrame:
 
 
 def _mixed(rows: DataFrame) -> DataFrame:
-    """``rows`` (``key``, ``half``, ``place``, ``node``, ``component``) of table groups with several components."""
+    """``rows`` (with ``key`` and ``component``) of table groups with several components."""
     groups = rows.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     return rows.join(groups.where("least != most").select("key"), "key")
 
 
-def _sketches(texts: DataFrame, size: int) -> DataFrame:
-    """The sketch of each node's set."""
+def _sets(texts: DataFrame, size: int) -> DataFrame:
+    """Each node's full set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            made = [sketch(shingle_set(unpack(x), size)) for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], names=["node", "sketch"])
+            made = [shingle_set(unpack(x), size).tobytes() for x in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], names=["node", "shingles"])
 
-    return texts.select("node", "packed").mapInArrow(run, "node long, sketch binary")
+    return texts.select("node", "packed").mapInArrow(run, "node long, shingles binary")
 
 
-def _possible_pairs(columns: list[np.ndarray], percent: int, nearest: bool) -> np.ndarray:
-    """Of one part's rows, the pairs of nodes in different components that can be similar enough.
+def _part_links(columns: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between one part's nodes, each of which joins two components.
 
-    Pairs cannot be if their distances to the same third node differ too much,
-    as one minus the similarity is a metric, or if their sketches do.  All rows
-    agree in one pair of the first collection, so two meet in a table if they
-    agree in any of the second.  A pair that agrees in several of the first is
-    returned by the first of these parts only.
+    All rows agree in one pair of the first collection, so two meet in a table
+    if they agree in any of the second.  Nodes that agree in several pairs of
+    the first are compared in the first of these parts only.
     """
-    farthest = 1 - percent / 100 + 1e-9
-    columns = [c[np.argsort(columns[4], kind="stable")] for c in columns]
-    across, block, node, component, size, centre, distance, bits, place, pairs = columns
+    sets = [np.frombuffer(x, np.uint64) for x in columns[5]]
+    size = np.array([len(x) for x in sets])
+    order = np.argsort(size, kind="stable")
+    across, block, node, component, place, _, pairs = (c[order] for c in columns)
+    component = component.copy()
+    sets, size = [sets[i] for i in order], size[order]
     first_pairs, second_pairs = pairs[:, :COLLECTION], pairs[:, COLLECTION:]
     # Rows are in order of size, so what a row can be similar to among the later ones ends here.
     end = np.searchsorted(size, 100 * size // percent, "right")
-    widths = np.array([len(x) for x in bits])
-    found = [np.empty((0, 3), np.int64)]
+    sketches = [sketch(x) for x in sets]
+    widths = np.array([len(x) for x in sketches])
+    distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    numbered = np.split(numbers, np.cumsum(size)[:-1])
+    held = np.zeros(len(distinct), bool)
     for width in np.unique(widths):
         first, last = np.searchsorted(widths, [width, width + 1])
-        folded = np.stack([_folded(x, width) for x in bits[first : end[last - 1]]])
+        folded = np.stack([_folded(x, width) for x in sketches[first : end[last - 1]]])
         for a in range(first, last):
             b = np.arange(a + 1, end[a])
-            near = (component[b] != component[a]) & (~across[a] | (block[b] != block[a]))
-            b = b[near & ((centre[b] != centre[a]) | (np.abs(distance[b] - distance[a]) <= farthest))]
+            b = b[(component[b] != component[a]) & (~across[a] | (block[b] != block[a]))]
             b = b[(second_pairs[b] == second_pairs[a]).any(axis=1)]
+            b = b[(first_pairs[b] == first_pairs[a]).argmax(axis=1) == place[a]]
             differing = np.bitwise_count(folded[b - first] ^ folded[a - first]).sum(axis=1, dtype=np.int64)
-            close = (100 + percent) * differing <= (100 - percent) * (size[a] + size[b])
-            found.append(np.column_stack([np.full(close.sum(), a), b[close], differing[close]]))
-    a, b, differing = np.concatenate(found).T
-    if nearest:
-        order = np.argsort(differing / (size[a] + size[b]), kind="stable")
-        a, b = a[order], b[order]
-        _, at = np.unique(np.column_stack([component[a], component[b]]), return_index=True)
-        a, b = a[np.unique(at // 2)], b[np.unique(at // 2)]
-    first = (first_pairs[a] == first_pairs[b]).argmax(axis=1) == place[a]
-    return np.sort(np.column_stack([node[a], node[b]])[first], axis=1)
+            b = b[(100 + percent) * differing <= (100 - percent) * (size[a] + size[b])]
+            held[numbered[a]] = True
+            for other in b:
+                if component[other] != component[a]:
+                    shared = np.count_nonzero(held[numbered[other]])
+                    if 100 * shared >= percent * (size[a] + size[other] - shared):
+                        component[component == component[other]] = component[a]
+                        yield int(node[a]), int(node[other])
+            held[numbered[a]] = False
 
 
-def _meeting_pairs(meeting: DataFrame, sketched: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """All pairs of nodes in different components that meet in a table and can be similar enough.
+def _meeting_links(meeting: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between nodes that meet in a table, enough to join all components that belong together.
 
     The tables that share a pair of the first collection are compared together,
     so a node is sent once for each of these pairs and not for each table.
     These groups are cut into blocks, and each pair of blocks is one part that
-    a single task compares.  With ``nearest``, only each component's most
-    similar pair in a part is returned.
+    a single task compares.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -197,16 +200,15 @@ def _meeting_pairs(meeting: DataFrame, sketched: DataFrame, percent: int, neares
             yield held[1:]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for part in parts(batches) for pair in _possible_pairs(part, percent, nearest).tolist())
-        yield from batches_of(pairs, schema)
+        yield from batches_of((link for part in parts(batches) for link in _part_links(part, percent)), schema)
 
-    rows = meeting.select("half", "place", "node", "component").distinct()
-    rows = rows.join(rows.groupBy("half").agg(F.count(F.lit(1)).alias("n")), "half").join(sketched, "node")
+    rows = meeting.select("half", "place", "node", "component", "n_shingles").distinct()
+    rows = rows.join(rows.groupBy("half").agg(F.sum("n_shingles").alias("n")), "half").join(sets, "node")
     blocks = F.ceil(F.col("n") / BLOCK)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     part = F.xxhash64("half", F.least("block", "other"), F.greatest("block", "other")).alias("part")
     across = (F.col("block") != F.col("other")).alias("across")
-    rows = rows.select(part, across, "block", "node", "component", "n_shingles", "centre", "distance", "sketch", "place", "pairs")
+    rows = rows.select(part, across, "block", "node", "component", "place", "shingles", "pairs")
     return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long")
 
 
@@ -307,26 +309,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # The smallest node that each node meets in any table, often itself.
     stars = checkpointed(rows.join(groups, "key").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a")))
     # Only nodes that meet others need their texts compared.
-    active = nodes.join(stars.withColumnsRenamed({"b": "node", "a": "centre"}), "node")
+    active = nodes.join(stars.select(F.col("b").alias("node")), "node")
     texts = checkpointed(_packed_texts(docs, active.select("node", "doc_id", "text_hash")))
-    compared = checkpointed(_compared(stars.where("a != b").select("a", "b"), texts, size))
+    compared = _compared(stars.where("a != b").select("a", "b"), texts, size)
     # A node has one link to a smaller node at most: the links are a forest.
     own = active.select("node").join(compared.where(linked).select(F.col("b").alias("node"), "a"), "node", "left")
     found = _roots(checkpointed(own.select("node", F.coalesce("a", "node").alias("component"))))
 
-    distances = compared.select(F.col("b").alias("node"), (1 - F.col("shared") / F.col("total")).alias("distance"))
-    placed = checkpointed(active.join(distances, "node", "left").withColumn("distance", F.coalesce("distance", F.lit(0.0))))
-    meeting = checkpointed(_mixed(_table_rows(active.select("node", "pairs").join(found, "node")).select("key", "half", "place", "node", "component")))
-    sketches = _sketches(texts.join(meeting.select("node").distinct(), "node", "left_semi"), size)
-    sketched = checkpointed(placed.select("node", "n_shingles", "centre", "distance", "pairs").join(sketches, "node"))
-    # The most similar pairs join most components that belong together, so few pairs are left for the last round.
-    more = _meeting_pairs(meeting, sketched, percent, nearest=True).join(stars, ["a", "b"], "left_anti")
-    compared = checkpointed(_compared(more, texts, size))
-    found = _joined(found, compared.where(linked))
-    tried = stars.unionByName(compared.select("a", "b"))
-    meeting = _mixed(meeting.select("key", "half", "place", "node").join(found, "node"))
-    more = _meeting_pairs(meeting, sketched, percent, nearest=False).join(tried, ["a", "b"], "left_anti")
-    found = _joined(found, _compared(more, texts, size).where(linked))
+    rows = _table_rows(active.select("node", "n_shingles", "pairs").join(found, "node"))
+    meeting = checkpointed(_mixed(rows.select("key", "half", "place", "node", "component", "n_shingles")))
+    sets = _sets(texts.join(meeting.select("node").distinct(), "node", "left_semi"), size).join(active.select("node", "pairs"), "node")
+    found = _joined(found, checkpointed(_meeting_links(meeting, sets, percent)))
 
     placed = nodes.join(found, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("component"))
     names = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))

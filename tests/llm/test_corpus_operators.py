@@ -350,7 +350,7 @@ def test_near_duplicates_match_all_pairs(docs, no_docs, texts) -> None:
 
 
 def test_near_duplicates_within_a_large_template_group(spark, monkeypatch) -> None:
-    monkeypatch.setattr(near_duplicates, "BLOCK", 200)  # so that groups have several blocks
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20_000)  # so that groups have several blocks
     # Made-up texts on one template are 0.73 alike; the two of each planted pair are 0.82 alike.
     template = " ".join(f"t{i}" for i in range(300))
     rows = []
