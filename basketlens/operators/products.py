@@ -7,12 +7,16 @@ codes such as postage drop out.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions import dates
 from basketlens.functions.rules import CANCEL_PREFIX, HOME_COUNTRY
 from basketlens.operators.ordering import checkpointed, join_latest
+from basketlens.session import work_folder
+from basketlens.sources.sinks import write_table
 
 MIN_SUPPORT = 0.001
 MIN_SEQUENCE_SUPPORT = 0.05
@@ -121,33 +125,47 @@ def purchase_sequences(tx: DataFrame, min_support: float = MIN_SEQUENCE_SUPPORT)
     kept, as every continuation of another one continues it too.  A customer
     has one row for each frequent product, with its dates, however often they
     bought it.
+
+    Frequent products and sequences are few, so they are numbered and
+    broadcast.  What a customer might follow is made and counted within the
+    tasks that hold the customer; only what turns out frequent is written.
     """
+    base = work_folder(tx.sparkSession, "purchase_sequences")
     days = product_lines(tx).select("customer_id", "stock_code", F.to_date("invoice_ts").alias("date"))
-    bought = checkpointed(days.groupBy("customer_id", "stock_code").agg(F.array_sort(F.collect_set("date")).alias("dates")))
-    customers = bought.agg(F.count_distinct("customer_id")).first()[0]
-
-    def frequent(rows: DataFrame, key: str) -> DataFrame:
-        counted = rows.groupBy(key).agg(F.count(F.lit(1)).alias("customers")).withColumn("support", F.col("customers") / F.lit(customers))
-        return checkpointed(counted.where(F.col("support") >= F.lit(min_support)))
-
-    bought = checkpointed(bought.join(frequent(bought, "stock_code"), "stock_code", "left_semi"))
-    def grow(steps: DataFrame) -> DataFrame:
-        later = F.array_min(F.filter("dates", lambda day: day > F.col("date")))
-        longer = F.concat("products", F.array("stock_code")).alias("products")
-        return steps.select("customer_id", longer, later.alias("date")).where("date is not null")
-
-    # The hottest customer has a row for each frequent product here, so the products' square at most in the pairs.
-    single = bought.select("customer_id", F.array("stock_code").alias("products"), F.array_min("dates").alias("date"))
-    grown = grow(single.join(bought, "customer_id"))
-    found = kept = frequent(grown, "products")
-    # Any two neighbours in a frequent sequence are a frequent pair.
-    pairs = found.select(F.col("products")[0].alias("last"), F.col("products")[1].alias("stock_code"))
-    while not kept.isEmpty():
-        followed = checkpointed(grown.join(kept, "products", "left_semi")).withColumn("last", F.element_at("products", -1))
-        grown = grow(followed.join(pairs, "last").join(bought, ["customer_id", "stock_code"]))
-        kept = frequent(grown, "products")
-        found = found.unionByName(kept)
-    return found
+    customers = days.agg(F.count_distinct("customer_id")).first()[0]
+
+    def frequent(counted: DataFrame, *order: str) -> DataFrame:
+        """The frequent ones of what ``counted`` counts, numbered in ``order``."""
+        kept = counted.withColumn("support", F.col("customers") / F.lit(customers)).where(F.col("support") >= F.lit(min_support))
+        return F.broadcast(checkpointed(kept.withColumn("number", F.row_number().over(Window.orderBy(*order)))))
+
+    followers = F.count(F.lit(1)).alias("customers")
+    products = frequent(days.select("customer_id", "stock_code").distinct().groupBy("stock_code").agg(followers), "stock_code")
+    products = products.select("stock_code", F.col("number").alias("product"))
+    dates = F.array_sort(F.collect_set("date")).alias("dates")
+    bought = write_table(days.join(products, "stock_code").groupBy("customer_id", "product").agg(dates), f"{base}/bought")
+    later = bought.withColumn("latest", F.array_max("dates"))
+
+    # Each product is a sequence to begin with, which any product may follow.
+    known = products.select(F.col("product").alias("sequence"), F.array("stock_code").alias("products"), F.col("product").alias("last"))
+    steps = bought.select("customer_id", F.col("product").alias("sequence"), F.array_min("dates").alias("date"))
+    pairs = found = None
+    for length in count(2):
+        grown = steps.join(later, "customer_id").where(F.col("latest") > F.col("date"))
+        if pairs:
+            # Any two neighbours in a frequent sequence are a frequent pair.
+            grown = grown.join(F.broadcast(known.join(pairs, "last").select("sequence", "product")), ["sequence", "product"])
+        kept = frequent(grown.groupBy("sequence", "product").agg(followers), "sequence", "product")
+        named = kept.join(known, "sequence").join(products, "product").withColumn("products", F.concat("products", F.array("stock_code")))
+        result = named.select("products", "customers", "support")
+        found = found.unionByName(result) if found else result
+        if kept.isEmpty():
+            return found
+        pairs = pairs or named.select("last", "product")
+        end = F.array_min(F.filter("dates", lambda day: day > F.col("date"))).alias("date")
+        followed = grown.join(kept.select("sequence", "product", "number"), ["sequence", "product"])
+        steps = write_table(followed.select("customer_id", F.col("number").alias("sequence"), end), f"{base}/length={length}")
+        known = F.broadcast(checkpointed(named.select(F.col("number").alias("sequence"), "products", F.col("product").alias("last"))))
 
 
 def trace_returns(raw: DataFrame, country: str = HOME_COUNTRY, prefix: str = CANCEL_PREFIX) -> DataFrame:

@@ -79,5 +79,28 @@ def test_sequences_equal_a_full_search(spark, min_support):
     assert min_support > 0.25 or any(len(s) > 2 for s in want)
 
 
+def test_rare_sequences_take_no_disk(spark):
+    """Of the 900 pairs that each made-up customer follows only one is frequent; the others are counted where they are made."""
+    draw = random.Random(4)
+    day = lambda n: dt.datetime(2024, 1, n)
+    lines = []
+    for customer in range(400):
+        codes = draw.sample([f"{n}" for n in range(10000, 10060)], 60)
+        lines += [(customer, code, day(1 + i // 30)) for i, code in enumerate(codes)] + [(customer, "1", day(1)), (customer, "2", day(2))]
+    tx = spark.createDataFrame(lines, "customer_id long, stock_code string, invoice_ts timestamp_ntz")
+    local = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    written = lambda: {f: os.path.getsize(f) for d in local for folder, _, names in os.walk(d) for f in (os.path.join(folder, n) for n in names)}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more sequences than fit a broadcast by size
+    try:
+        before = written()
+        got = purchase_sequences(tx, 0.7).collect()
+        after = written()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [tuple(r) for r in got] == [(["1", "2"], 400, 1.0)]
+    assert sum(size for f, size in after.items() if f not in before) < 1_000_000
+
+
 def test_no_lines_no_sequences(spark):
     assert purchase_sequences(spark.createDataFrame([], "customer_id long, stock_code string, invoice_ts timestamp_ntz")).isEmpty()
