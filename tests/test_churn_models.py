@@ -40,6 +40,13 @@ def test_models_find_the_signal(features):
     assert first == pytest.approx(second)
 
 
+def test_scoring_is_shared_between_tasks(features):
+    """Rows of few bytes would all be scored in one task."""
+    models, rows = churn_models.fit_churn_models(features, trees=2, depth=2)
+    tasks = churn_models.score_churn(rows, models).select(F.spark_partition_id().alias("task"), "churn_prob")
+    assert tasks.groupBy("task").count().count() >= 4
+
+
 def test_confusion_curve_and_contact_return(spark):
     scored = spark.createDataFrame(
         [(1, 0.9, 1, True), (2, 0.5, 0, True), (3, 0.5, 1, True), (4, 0.1, 0, True), (5, 0.9, 1, False)],
