@@ -47,6 +47,12 @@ def test_scoring_is_shared_between_tasks(features):
     assert tasks.groupBy("task").count().count() >= 4
 
 
+def test_forest_keeps_the_node_of_each_row(features):
+    """Otherwise each level walks all trees from their roots for every row."""
+    _, train = churn_models.training_rows(features)
+    assert churn_models.fit_forest(train, trees=2, depth=2).getCacheNodeIds()
+
+
 def test_confusion_curve_and_contact_return(spark):
     scored = spark.createDataFrame(
         [(1, 0.9, 1, True), (2, 0.5, 0, True), (3, 0.5, 1, True), (4, 0.1, 0, True), (5, 0.9, 1, False)],
