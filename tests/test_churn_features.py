@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 from oracle import assert_same, duck
+from pyspark.sql import functions as F
 
 from basketlens.operators import churn_features as cf
 from basketlens.operators.cleaning import clean_transactions
@@ -130,3 +131,16 @@ def test_invoice_grain(boundary_tx):
     assert got[1]["avg_order_value"] == 55.0
     assert got[1]["avg_days_between"] == 88.0
     assert got[1]["avg_quantity"] == 4.25
+
+
+@pytest.mark.parametrize("table, passes", [(cf.churn_features, 2)])
+def test_lines_are_not_read_again(spark, boundary_tx, table, passes):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(invoice):
+        read.add(1)
+        return True
+
+    assert table(boundary_tx.where(counted("invoice"))).collect()
+    assert read.value <= passes * len(BOUNDARY_LINES)
