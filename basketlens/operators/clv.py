@@ -98,13 +98,14 @@ def purchase_summary(tx: DataFrame) -> DataFrame:
     aggregation sees at most one row per calendar day per customer.
     """
     daily = tx.groupBy("customer_id", F.to_date("invoice_ts").alias("day")).agg(F.sum("revenue").alias("_day_rev"))
-    per = daily.groupBy("customer_id").agg(
+    # The latest date of all lines is read from the customers too, not from the lines again.
+    per = materialize(daily.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_days"),
         F.min("day").alias("_first"),
         F.max("day").alias("_lastday"),
         F.sum("_day_rev").alias("_total"),
         F.min_by("_day_rev", "day").alias("_first_rev"),
-    )
+    ))
     end = per.agg(F.max("_lastday").alias("_end"))
     freq = (F.col("_days") - 1).cast("long")
     return per.crossJoin(F.broadcast(end)).select(

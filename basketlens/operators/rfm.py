@@ -37,25 +37,23 @@ def rfm_metrics(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     last purchase to ``as_of``, distinct invoices, and revenue to 2 decimals.
 
     ``as_of`` is the latest timestamp of all lines plus one day, so recency is
-    at least 1.  It is derived from the customer table itself, which Spark
-    computes once and reuses.
+    at least 1.  It is derived from the customer table itself, which is kept,
+    as scores and the final table read the metrics again.
     """
     by = list(by)
-    per_customer = tx.groupBy(*by, "customer_id").agg(
+    per_customer = materialize(tx.groupBy(*by, "customer_id").agg(
         F.max("invoice_ts").alias("_last"),
         F.count_distinct("invoice").alias("frequency"),
         F.sum("revenue").alias("_revenue"),
-    )
+    ))
     as_of = per_customer.agg(dates.add_days(F.max("_last"), 1).alias("_as_of"))
-    metrics = per_customer.crossJoin(F.broadcast(as_of)).select(
+    return per_customer.crossJoin(F.broadcast(as_of)).select(
         *by,
         "customer_id",
         dates.whole_days("_last", "_as_of").cast("long").alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),
         F.bround("_revenue", 2).cast("decimal(38,2)").alias("monetary"),
     )
-    # Scores and the final table both read the metrics: compute them once.
-    return materialize(metrics)
 
 
 def rfm_scores(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,7 @@ from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
 from basketlens.operators import churn_features as cf
+from basketlens.operators import clv, rfm
 from basketlens.operators.cleaning import clean_transactions
 from basketlens.plans import churn
 from basketlens.sources.tables import LINE_SCHEMA
@@ -133,7 +134,7 @@ def test_invoice_grain(boundary_tx):
     assert got[1]["avg_quantity"] == 4.25
 
 
-@pytest.mark.parametrize("table, passes", [(cf.churn_features, 2)])
+@pytest.mark.parametrize("table, passes", [(cf.churn_features, 2), (rfm.rfm_metrics, 1), (clv.purchase_summary, 1)])
 def test_lines_are_not_read_again(spark, boundary_tx, table, passes):
     read = spark.sparkContext.accumulator(0)
 
