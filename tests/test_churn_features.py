@@ -145,3 +145,21 @@ def test_lines_are_not_read_again(spark, boundary_tx, table, passes):
 
     assert table(boundary_tx.where(counted("invoice"))).collect()
     assert read.value <= passes * len(BOUNDARY_LINES)
+
+
+def test_visits_stand_for_their_lines(spark, boundary_tx):
+    """Segments, lifetime values and features from one table of visits: only distinct products read the lines."""
+    visits = cf.visit_table(boundary_tx).persist()
+    for table in (rfm.compute_rfm, clv.purchase_summary):
+        assert sorted(table(visits).collect()) == sorted(table(boundary_tx).collect())
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(invoice):
+        read.add(1)
+        return True
+
+    got = cf.churn_features(boundary_tx.where(counted("invoice")), visits=visits).collect()
+    assert read.value <= len(BOUNDARY_LINES)
+    assert sorted(got) == sorted(cf.churn_features(boundary_tx).collect())
