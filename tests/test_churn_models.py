@@ -47,6 +47,13 @@ def test_scoring_is_shared_between_tasks(features):
     assert tasks.groupBy("task").count().count() >= 4
 
 
+def test_like_customers_are_scored_in_a_row(features):
+    """Customers in any order take a new path through hundreds of trees each time."""
+    _, rows = churn_models.fit_churn_models(features, trees=2, depth=2)
+    for task in rows.select("recency").rdd.glom().collect():
+        assert task == sorted(task)
+
+
 def test_forest_keeps_the_node_of_each_row(features):
     """Otherwise each level walks all trees from their roots for every row."""
     _, train = churn_models.training_rows(features)
